@@ -87,7 +87,7 @@ def wall_to_instant(wall_ntz, tz: str) -> Column:
     In a repeated hour the earlier instant is chosen; a wall time inside a
     skipped hour uses the offset in force before the change.
     """
-    micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(wall_ntz))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(wall_ntz))
     return F.to_utc_timestamp(F.timestamp_micros(micros), tz)
 
 
