@@ -142,3 +142,20 @@ def read_status_archive(status_docs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame
         F.max_by(F.struct(*STATUS_VALUE_COLUMNS), F.struct("doc_id", "pos")).alias("r")
     )
     return best.select("minute_time", "station_id", *[F.col(f"r.{c}").alias(c) for c in STATUS_VALUE_COLUMNS])
+
+
+def status_entry_rows(status_docs: DataFrame) -> DataFrame:
+    """As ``parse_station_status`` with the document's fetch time and each entry's position kept."""
+    rows = explode_entries(with_entries(status_docs), ["doc_id", "fetched_at"])
+    return rows.select(
+        "doc_id", "fetched_at", "pos",
+        truncate_micros("fetched_at", MICROS_PER_SECOND).alias("snapshot_time"),
+        "station_id",
+        *status_fields(F.col("e")),
+    )
+
+
+def information_entry_rows(info_docs: DataFrame) -> DataFrame:
+    """Station rows of every usable information document with the entry's position kept."""
+    rows = explode_entries(with_entries(info_docs), ["doc_id", "fetched_at"])
+    return rows.select("doc_id", "fetched_at", "pos", "station_id", *information_fields(F.col("e")))
