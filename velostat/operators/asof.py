@@ -51,16 +51,17 @@ def nearest_within(
         F.col(key).alias("_k"), F.floor(r_us / width).alias("_bin"), r_us.alias("_r"),
         F.struct(*row_fields).alias("_row"),
     )
-    cand = (
-        binned_targets.join(binned_rows, ["_k", "_bin"])
-        .where(F.abs(F.col("_r") - F.col("_t")) <= tol)
+    near = (F.col("_r").isNotNull()) & (F.abs(F.col("_r") - F.col("_t")) <= tol)
+    # A left join keeps targets without candidates; min_by skips rows whose ordering is NULL.
+    best = (
+        binned_targets.join(binned_rows, ["_k", "_bin"], "left")
+        .select(*target_id, F.when(near, F.col("_row")).alias("_row"),
+                F.when(near, F.struct(F.abs(F.col("_r") - F.col("_t")), F.col("_r"))).alias("_ord"))
         .groupBy(*target_id)
-        .agg(F.min_by("_row", F.struct(F.abs(F.col("_r") - F.col("_t")), F.col("_r"))).alias("_best"))
+        .agg(F.min_by("_row", "_ord").alias("_best"))
     )
-    return (
-        targets.select(*target_id)
-        .join(cand, target_id, "left")
-        .select(*target_id, F.col("_best").isNotNull().alias("matched"), *[F.col(f"_best.{f}").alias(f) for f in row_fields])
+    return best.select(
+        *target_id, F.col("_best").isNotNull().alias("matched"), *[F.col(f"_best.{f}").alias(f) for f in row_fields]
     )
 
 
@@ -71,46 +72,41 @@ def latest_at_or_before(
     right_time: str,
     right_order: list[str],
     right_value: str,
-    left_id: list[str],
     out: str,
 ) -> DataFrame:
-    """For each left row, ``right_value`` of the latest right row with time at or before the left time.
+    """Each left row with ``out``: ``right_value`` of the latest right row at or before its time.
 
     Right rows are ordered by ``right_time`` then ``right_order`` (all
     ascending; the last one wins).  Right rows at exactly the left time count.
-    Returns ``left_id`` columns plus ``out`` (NULL when no right row precedes).
+    Left rows keep all their columns; ``out`` is NULL when no right row precedes.
     """
     rt = F.unix_micros(F.col(right_time))
     r = right.select(
         rt.alias("_t"), F.lit(0).alias("_side"),
         F.struct(*[F.col(c) for c in right_order]).alias("_ord"),
         F.col(right_value).alias("_v"),
-        *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_id],
     )
     lt = F.unix_micros(F.col(left_time))
     l = left.select(
         lt.alias("_t"), F.lit(1).alias("_side"),
         F.lit(None).cast(r.schema["_ord"].dataType).alias("_ord"),
         F.lit(None).cast(r.schema["_v"].dataType).alias("_v"),
-        *[F.col(c) for c in left_id],
+        F.struct(*left.columns).alias("_left"),
     )
-    both = r.unionByName(l).withColumn("_hour", F.floor(F.col("_t") / MICROS_PER_HOUR))
+    both = r.withColumn("_left", F.lit(None).cast(l.schema["_left"].dataType)).unionByName(l)
+    both = both.withColumn("_hour", F.floor(F.col("_t") / MICROS_PER_HOUR))
     within = Window.partitionBy("_hour").orderBy("_t", "_side", "_ord").rowsBetween(Window.unboundedPreceding, 0)
-    carried = both.withColumn("_cur", F.last("_v", ignorenulls=True).over(within))
-    # Latest right value of each hour, then of every earlier hour (one row per hour).
+    carried = both.withColumn("_cur", F.last("_v", ignorenulls=True).over(within)).where(F.col("_side") == 1)
+    # Latest right value of each hour; an hour without one takes the closest earlier hour's.
     per_hour = (
         r.groupBy(F.floor(F.col("_t") / MICROS_PER_HOUR).alias("_hour"))
         .agg(F.max_by("_v", F.struct("_t", "_ord")).alias("_last"))
     )
-    # Left hours with no right row of their own need the carry from the closest earlier hour.
     left_hours = l.select(F.floor(F.col("_t") / MICROS_PER_HOUR).alias("_hour")).distinct()
-    hours = left_hours.unionByName(per_hour.select("_hour")).distinct()
-    all_hours = hours.join(per_hour, "_hour", "left")
+    hours = left_hours.unionByName(per_hour.select("_hour")).distinct().join(per_hour, "_hour", "left")
     # One row per hour of the span: a single small window is enough.
     upto = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carry = all_hours.select("_hour", F.last("_last", ignorenulls=True).over(upto).alias("_carry"))
-    return (
-        carried.where(F.col("_side") == 1)
-        .join(carry, "_hour", "left")
-        .select(*left_id, F.coalesce(F.col("_cur"), F.col("_carry")).alias(out))
+    carry = hours.select("_hour", F.last("_last", ignorenulls=True).over(upto).alias("_carry"))
+    return carried.join(carry, "_hour", "left").select(
+        "_left.*", F.coalesce(F.col("_cur"), F.col("_carry")).alias(out)
     )

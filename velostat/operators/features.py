@@ -91,15 +91,12 @@ def resolve_at_request_time(requests: DataFrame, info_docs: DataFrame, code_col:
     """
     usable = with_entries(info_docs)
     docs = usable.select("doc_id", "fetched_at")
-    current = latest_at_or_before(
-        requests.select("request_id", "received_at"), docs, "received_at", "fetched_at", ["doc_id"], "doc_id",
-        ["request_id"], "_info_doc",
-    )
+    current = latest_at_or_before(requests, docs, "received_at", "fetched_at", ["doc_id"], "doc_id", "_info_doc")
     stations = usable.select("doc_id", F.inline("_entries")).select(
         F.col("doc_id").alias("_info_doc"), "station_id", "pos", information_fields(F.col("e"))[0]
     )
     index = code_index(stations, ["_info_doc"])
-    return resolve_codes(requests.join(current, "request_id", "left"), code_col, index, ["_info_doc"]).drop("_info_doc")
+    return resolve_codes(current, code_col, index, ["_info_doc"]).drop("_info_doc")
 
 
 def nearest_lag_join(resolved: DataFrame, reduced_snapshots: DataFrame) -> DataFrame:

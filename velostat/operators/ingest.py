@@ -32,14 +32,12 @@ def build_snapshots(status_docs: DataFrame, info_docs: DataFrame, tz: str = LOCA
     status = status_entry_rows(status_docs)
     polls = status.select("doc_id", "snapshot_time").distinct()
     info_docs_usable = with_entries(info_docs).select("doc_id", "fetched_at")
-    current = latest_at_or_before(
-        polls, info_docs_usable, "snapshot_time", "fetched_at", ["doc_id"], "doc_id", ["doc_id"], "_info_doc"
-    )
+    current = latest_at_or_before(polls, info_docs_usable, "snapshot_time", "fetched_at", ["doc_id"], "doc_id", "_info_doc")
     info = information_entry_rows(info_docs).select(
         F.col("doc_id").alias("_info_doc"), "station_id", *INFO_ATTRIBUTES
     ).where(F.col("station_code").isNotNull())
     return (
-        status.join(current, "doc_id")
+        status.join(current.drop("snapshot_time"), "doc_id")
         .join(info, ["_info_doc", "station_id"])
         .select(
             "snapshot_time", "station_id", *INFO_ATTRIBUTES, *STATUS_VALUE_COLUMNS,

@@ -97,15 +97,21 @@ def active_stations(info_docs: DataFrame, status_docs: DataFrame, as_of) -> Data
 
 
 def code_index(stations: DataFrame, keys: list[str]) -> DataFrame:
-    """Code lookup table: entries with a non-empty code; a later entry wins a shared code.
+    """Code lookup maps: one row per ``keys`` with ``map<code, station_id>``.
 
     ``stations`` has ``keys``, ``station_id``, ``station_code`` and ``pos``.
+    Entries with a NULL or empty code are left out; when two entries share a
+    code the later one wins.  A map holds one document's stations, so its
+    size is bounded by the feed, not by the data.
     """
-    return (
+    latest = (
         stations.where(F.col("station_code").isNotNull() & (F.col("station_code") != ""))
         .groupBy(*keys, "station_code")
         .agg(F.max_by("station_id", "pos").alias("station_id"))
     )
+    return latest.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("station_code", "station_id"))).alias("_codes")
+    )
 
 
 def code_forms(code: Column) -> list[Column]:
@@ -119,22 +125,17 @@ def code_forms(code: Column) -> list[Column]:
 def resolve_codes(requests: DataFrame, code_col: str, index: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``station_id`` and ``station_code`` resolved from ``code_col``; the first form found wins.
 
-    ``index`` comes from ``code_index``; it is joined once per form on
-    ``keys`` plus the form.
+    ``index`` comes from ``code_index``: one join on ``keys`` brings the
+    lookup map, and each form is a map lookup.
     """
-    out = requests
+    joined = requests.join(index, keys, "left")
+    codes = F.col("_codes")
     forms = code_forms(F.col(code_col))
-    for i, form in enumerate(forms):
-        out = out.withColumn(f"_form{i}", form)
-        idx = index.select(
-            *[F.col(k).alias(f"_k{i}_{k}") for k in keys],
-            F.col("station_code").alias(f"_code{i}"), F.col("station_id").alias(f"_id{i}"),
-        )
-        cond = [F.col(k) == F.col(f"_k{i}_{k}") for k in keys] + [F.col(f"_form{i}") == F.col(f"_code{i}")]
-        out = out.join(idx, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-    return out.withColumn("station_id", F.coalesce(*[F.col(f"_id{i}") for i in range(3)])).withColumn(
-        "station_code", F.coalesce(*[F.col(f"_code{i}") for i in range(3)])
-    ).drop(*[f"_{p}{i}" for p in ("form", "code", "id") for i in range(3)])
+    found = [F.when(f.isNotNull() & F.map_contains_key(codes, f), f) for f in forms]
+    code = F.coalesce(*found)
+    return joined.withColumn("station_code", code).withColumn(
+        "station_id", F.when(F.col("station_code").isNotNull(), F.element_at(codes, F.col("station_code")))
+    ).drop("_codes")
 
 
 def resolve_station_codes(requested: DataFrame, info_docs: DataFrame, as_of) -> DataFrame:

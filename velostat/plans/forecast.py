@@ -1,13 +1,15 @@
 """Forecast jobs: request validation, lag features, feature vectors, status and forecasts.
 
-One frame per request is built from joins and column expressions; each job
-selects the part it reports.  Snapshots are reduced to one row per key once
-per job and matched to requests through the binned nearest-lag join.
+A ``ForecastInputs`` object holds the DataFrames one job shares: the
+validated requests, their resolution against the information feed, the
+reduced snapshots, the lag matches and the feature frame.  Each is built
+once, so a job that reports several of them plans (and, through exchange
+reuse, runs) each step once.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,65 +21,164 @@ from velostat.operators.asof import nearest_within
 from velostat.operators.forecast import HORIZONS, STATUS_CODES, occupancy_to_bikes, postprocess_forecast, stand_in_models
 from velostat.operators.requests import validate_forecast_requests as _validate
 from velostat.operators.snapshots import reduce_snapshots
-from velostat.operators.stations import combine_state, current_document
-from velostat.sources.feeds import status_fields, with_entries, information_fields
 from velostat.sources.tables import read_table
 from velostat.sources.weather import parse_current_weather as _parse_current_weather
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_requests")
+class ForecastInputs:
+    """The shared DataFrames of one forecast job over a data folder.
+
+    ``validated`` may be given instead of being derived from the request
+    table; it needs ``request_id``, ``received_at``, ``station_code``, the
+    six weather fields, ``model`` and ``reject_reason``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ, validated: DataFrame | None = None):
+        self.spark, self.data_dir, self.tz = spark, data_dir, tz
+        if validated is not None:
+            self.__dict__["validated"] = validated
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self.table("forecast_requests")
+
+    @cached_property
+    def validated(self) -> DataFrame:
+        return _validate(self.requests)
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return reduce_snapshots(self.table("snapshots"))
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        return _parse_current_weather(self.table("weather_docs")).where(F.col("fetch_ok"))
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Every request with the station its code resolves to at ``received_at`` (NULL if none)."""
+        req = self.validated.withColumnRenamed("station_code", "requested_code")
+        return FT.resolve_at_request_time(req, self.table("info_docs"))
+
+    @cached_property
+    def lags(self) -> DataFrame:
+        return FT.nearest_lag_join(self.resolved.where(F.col("station_code").isNotNull()), self.readings)
+
+    @cached_property
+    def lag_features(self) -> DataFrame:
+        return FT.occupancy_lag_features(self.lags)
+
+    @cached_property
+    def lag_frame(self) -> DataFrame:
+        """Resolved requests with their lag status, lags, trends and model capacity."""
+        return self.resolved.join(self.lag_features, "request_id")
+
+    @cached_property
+    def feature_frame(self) -> DataFrame:
+        """``lag_frame`` with calendar, station and activity features and the assembled vector."""
+        frame = FT.calendar_features(self.lag_frame, self.table("holidays"), tz=self.tz)
+        frame = FT.attach_station_features(frame, self.table("station_features"))
+        frame = FT.attach_station_activity(frame, self.table("station_activity"), tz=self.tz)
+        return FT.assemble_features(frame)
+
+    @cached_property
+    def status_frame(self) -> DataFrame:
+        """Forecast status of every valid request whose code resolves, with its features.
+
+        Checks, in order: no snapshot of any station on the local day or the
+        day before; none of this station on those days; no usable current
+        lag; a NULL or NaN feature.
+        """
+        tz = self.tz
+        base = self.resolved.where(F.col("reject_reason").isNull() & F.col("station_code").isNotNull())
+        station_days = self.table("snapshots").select("station_code", local_date("snapshot_time", tz).alias("_day")).distinct()
+        any_days = station_days.select("_day").distinct()
+
+        def flag(table: DataFrame, day_col: str, name: str, keys: list[str]) -> DataFrame:
+            return table.select(*keys, F.col("_day").alias(day_col), F.lit(True).alias(name))
+
+        d = local_date("received_at", tz)
+        keyed = base.select("request_id", "station_code", d.alias("_d0"), F.date_sub(d, 1).alias("_d1"))
+        checked = (
+            keyed.join(flag(any_days, "_d0", "_any0", []), "_d0", "left")
+            .join(flag(any_days, "_d1", "_any1", []), "_d1", "left")
+            .join(flag(station_days, "_d0", "_mine0", ["station_code"]), ["station_code", "_d0"], "left")
+            .join(flag(station_days, "_d1", "_mine1", ["station_code"]), ["station_code", "_d1"], "left")
+            .select("request_id", "_any0", "_any1", "_mine0", "_mine1")
+        )
+        joined = base.join(checked, "request_id").join(
+            self.feature_frame.drop(*base.columns[1:]), "request_id", "left"
+        )
+        any_data = F.coalesce(F.col("_any0"), F.col("_any1"), F.lit(False))
+        mine = F.coalesce(F.col("_mine0"), F.col("_mine1"), F.lit(False))
+        status = (
+            F.when(~any_data, "INSUFFICIENT_DATA")
+            .when(~mine, "STATION_NOT_FOUND")
+            .when(F.coalesce(F.col("status"), F.lit("INSUFFICIENT_DATA")) == "INSUFFICIENT_DATA", "INSUFFICIENT_DATA")
+            .when(F.col("feature_status") == "INVALID_FEATURES", "INVALID_FEATURES")
+            .otherwise("SUCCESS")
+        )
+        code = F.create_map(*[x for k, v in STATUS_CODES.items() for x in (F.lit(k), F.lit(v))])
+        return (
+            joined.withColumn("forecast_status", status)
+            .withColumn("status_code", F.element_at(code, F.col("forecast_status")).cast("int"))
+            .drop("_any0", "_any1", "_mine0", "_mine1")
+        )
+
+    @cached_property
+    def success(self) -> DataFrame:
+        return self.status_frame.where(F.col("forecast_status") == "SUCCESS")
+
+    def actuals(self, frame: DataFrame) -> DataFrame:
+        """Bikes at the reading nearest ``received_at + h`` (within 5 minutes) per request and horizon."""
+        targets = frame.select(
+            "request_id", "station_code", F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon_minutes"), "received_at"
+        ).withColumn("_target", F.timestamp_micros(F.unix_micros("received_at") + F.col("horizon_minutes").cast("bigint") * MICROS_PER_MINUTE))
+        found = nearest_within(
+            targets, self.readings.select("station_code", "snapshot_time", "bikes_available"), "station_code", "_target",
+            "snapshot_time", FT.MATCH_TOLERANCE_SECONDS, ["request_id", "horizon_minutes"], ["bikes_available"],
+        )
+        return found.where(F.col("matched") & F.col("bikes_available").isNotNull()).select(
+            "request_id", F.col("horizon_minutes").cast("int").alias("horizon_minutes"), F.col("bikes_available").alias("actual")
+        )
 
 
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast request with its parsed weather and model, or a reject reason."""
-    return _validate(_requests(spark, data_dir))
+    return ForecastInputs(spark, data_dir).validated
 
 
 def calendar_features(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Local calendar features of every forecast request time."""
-    req = _requests(spark, data_dir).select("request_id", "received_at")
-    cal = FT.calendar_features(req, read_table(spark, data_dir, "holidays"), tz=tz)
+    job = ForecastInputs(spark, data_dir, tz)
+    cal = FT.calendar_features(job.requests.select("request_id", "received_at"), job.table("holidays"), tz=tz)
     return cal.select("request_id", "time_sin", "time_cos", "day_sin", "day_cos", "is_weekend", "is_holiday", "is_operating")
 
 
-def _resolved(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    req = requests.withColumnRenamed("station_code", "requested_code")
-    return FT.resolve_at_request_time(req, read_table(spark, data_dir, "info_docs"))
-
-
-def _lags(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
-    snaps = reduce_snapshots(read_table(spark, data_dir, "snapshots"))
-    return FT.nearest_lag_join(resolved.where(F.col("station_code").isNotNull()), snaps)
-
-
 def nearest_lag_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest stored snapshot within 5 minutes for every resolved request and lag offset."""
-    return _lags(spark, data_dir, _resolved(spark, data_dir, _requests(spark, data_dir)))
+    return ForecastInputs(spark, data_dir).lags
 
 
 def occupancy_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy, filled lags, trends and model capacity of every resolved request."""
-    return FT.occupancy_lag_features(nearest_lag_join(spark, data_dir))
-
-
-def _ok_lag_frame(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    resolved = _resolved(spark, data_dir, requests)
-    olf = FT.occupancy_lag_features(_lags(spark, data_dir, resolved))
-    return resolved.join(olf, "request_id")
+    return ForecastInputs(spark, data_dir).lag_features
 
 
 def attach_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Static station features of every request whose lag features are usable."""
-    frame = _ok_lag_frame(spark, data_dir, _requests(spark, data_dir)).where(F.col("status") == "OK")
-    out = FT.attach_station_features(frame, read_table(spark, data_dir, "station_features"))
+    job = ForecastInputs(spark, data_dir)
+    out = FT.attach_station_features(job.lag_frame.where(F.col("status") == "OK"), job.table("station_features"))
     return out.select("request_id", "matched", "capacity_feature", *FT.STATION_FEATURE_COLUMNS)
 
 
 def attach_station_activity(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Station flow rates for the local weekday and hour of every request whose lag features are usable."""
-    frame = _ok_lag_frame(spark, data_dir, _requests(spark, data_dir)).where(F.col("status") == "OK")
-    out = FT.attach_station_activity(frame, read_table(spark, data_dir, "station_activity"), tz=tz)
+    job = ForecastInputs(spark, data_dir, tz)
+    out = FT.attach_station_activity(job.lag_frame.where(F.col("status") == "OK"), job.table("station_activity"), tz=tz)
     return out.select("request_id", "station_netflow_rate", "station_turnover_rate")
 
 
@@ -86,122 +187,39 @@ def parse_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_current_weather(read_table(spark, data_dir, "weather_docs"))
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_current_weather(spark, data_dir).where(F.col("fetch_ok"))
-
-
 def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather each forecast request uses, and where it came from."""
-    req = FT.request_weather(_requests(spark, data_dir)).select("request_id", "received_at", *FT.WEATHER_FIELDS)
-    out = FT.attach_weather(req, _observations(spark, data_dir))
+    job = ForecastInputs(spark, data_dir)
+    req = FT.request_weather(job.requests).select("request_id", "received_at", *FT.WEATHER_FIELDS)
+    out = FT.attach_weather(req, job.observations)
     return out.select("request_id", "source", *FT.WEATHER_FIELDS)
 
 
-def feature_frame(spark: SparkSession, data_dir: str, requests: DataFrame | None = None, tz: str = LOCAL_TZ) -> DataFrame:
-    """Valid, resolved requests with lag status, all features and the assembled vector.
-
-    Includes requests whose lag status is ``INSUFFICIENT_DATA`` (their
-    features are NULL); ``feature_status`` is meaningful only for ``OK`` rows.
-    """
-    req = requests if requests is not None else _requests(spark, data_dir)
-    valid = _validate(req).where(F.col("reject_reason").isNull()).drop("reject_reason")
-    frame = _ok_lag_frame(spark, data_dir, valid)
-    frame = FT.calendar_features(frame, read_table(spark, data_dir, "holidays"), tz=tz)
-    frame = FT.attach_station_features(frame, read_table(spark, data_dir, "station_features"))
-    frame = FT.attach_station_activity(frame, read_table(spark, data_dir, "station_activity"), tz=tz)
-    return FT.assemble_features(frame)
-
-
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42-value feature vector of every valid request with usable lag features."""
-    frame = feature_frame(spark, data_dir).where(F.col("status") == "OK")
+    frame = ForecastInputs(spark, data_dir).feature_frame
+    frame = frame.where((F.col("status") == "OK") & F.col("reject_reason").isNull())
     return frame.select("request_id", F.col("feature_status").alias("status"), "features")
 
 
-def status_frame(spark: SparkSession, data_dir: str, requests: DataFrame | None = None, tz: str = LOCAL_TZ) -> DataFrame:
-    """Forecast status of every valid request whose code resolves, with its feature frame.
-
-    Checks, in order: no snapshot of any station on the local day or the day
-    before; none of this station on those days; no usable current lag; a
-    NULL or NaN feature.
-    """
-    req = requests if requests is not None else _requests(spark, data_dir)
-    valid = _validate(req).where(F.col("reject_reason").isNull()).drop("reject_reason")
-    resolved = _resolved(spark, data_dir, valid).where(F.col("station_code").isNotNull())
-    snaps = read_table(spark, data_dir, "snapshots")
-    station_days = snaps.select("station_code", local_date("snapshot_time", tz).alias("_day")).distinct()
-    any_days = station_days.select("_day").distinct()
-
-    def flag(table: DataFrame, day_col: str, name: str, keys: list[str]) -> DataFrame:
-        return table.select(*keys, F.col("_day").alias(day_col), F.lit(True).alias(name))
-
-    d = local_date("received_at", tz)
-    keyed = resolved.select("request_id", "station_code", d.alias("_d0"), F.date_sub(d, 1).alias("_d1"))
-    checked = (
-        keyed.join(flag(any_days, "_d0", "_any0", []), "_d0", "left")
-        .join(flag(any_days, "_d1", "_any1", []), "_d1", "left")
-        .join(flag(station_days, "_d0", "_mine0", ["station_code"]), ["station_code", "_d0"], "left")
-        .join(flag(station_days, "_d1", "_mine1", ["station_code"]), ["station_code", "_d1"], "left")
-    )
-    frame = feature_frame(spark, data_dir, req, tz).drop("station_code", "received_at", "requested_code", "station_id")
-    for c in FT.WEATHER_FIELDS + ["model"]:
-        frame = frame.drop(c)
-    joined = checked.join(frame, "request_id", "left")
-    any_data = F.coalesce(F.col("_any0"), F.col("_any1"), F.lit(False))
-    mine = F.coalesce(F.col("_mine0"), F.col("_mine1"), F.lit(False))
-    status = (
-        F.when(~any_data, "INSUFFICIENT_DATA")
-        .when(~mine, "STATION_NOT_FOUND")
-        .when(F.coalesce(F.col("status"), F.lit("INSUFFICIENT_DATA")) == "INSUFFICIENT_DATA", "INSUFFICIENT_DATA")
-        .when(F.col("feature_status") == "INVALID_FEATURES", "INVALID_FEATURES")
-        .otherwise("SUCCESS")
-    )
-    code = F.create_map(*[x for k, v in STATUS_CODES.items() for x in (F.lit(k), F.lit(v))])
-    return (
-        joined.withColumn("forecast_status", status)
-        .withColumn("status_code", F.element_at(code, F.col("forecast_status")).cast("int"))
-        .drop("_any0", "_any1", "_mine0", "_mine1", "_d0", "_d1")
-    )
-
-
 def forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status code of every valid forecast request whose station code resolves."""
-    return status_frame(spark, data_dir).select("request_id", "status_code", F.col("forecast_status").alias("status"))
-
-
-def _success_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    sf = status_frame(spark, data_dir).where(F.col("forecast_status") == "SUCCESS")
-    req = _requests(spark, data_dir).select("request_id", "received_at")
-    return sf.join(req, "request_id")
+    return ForecastInputs(spark, data_dir).status_frame.select("request_id", "status_code", F.col("forecast_status").alias("status"))
 
 
 def postprocess(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
     """Per-horizon predicted occupancy and bikes for every request with status SUCCESS."""
-    frame = _success_frame(spark, data_dir)
+    frame = ForecastInputs(spark, data_dir).success
     out = postprocess_forecast(frame, models if models is not None else stand_in_models())
     return out.select("request_id", "horizon_minutes", "forecast_time", "occupancy_predicted", "bikes_predicted", "current_bikes")
 
 
-def _actuals(spark: SparkSession, data_dir: str, frame: DataFrame) -> DataFrame:
-    """Bikes at the snapshot nearest ``received_at + h`` (within 5 minutes) for each request and horizon."""
-    targets = frame.select(
-        "request_id", "station_code", F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon_minutes"), "received_at"
-    ).withColumn("_target", F.timestamp_micros(F.unix_micros("received_at") + F.col("horizon_minutes").cast("bigint") * MICROS_PER_MINUTE))
-    snaps = reduce_snapshots(read_table(spark, data_dir, "snapshots")).select("station_code", "snapshot_time", "bikes_available")
-    found = nearest_within(
-        targets, snaps, "station_code", "_target", "snapshot_time", FT.MATCH_TOLERANCE_SECONDS,
-        ["request_id", "horizon_minutes"], ["bikes_available"],
-    )
-    return found.where(F.col("matched") & F.col("bikes_available").isNotNull()).select(
-        "request_id", F.col("horizon_minutes").cast("int").alias("horizon_minutes"), F.col("bikes_available").alias("actual")
-    )
-
-
 def no_change_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error in bikes of the no-change forecast, per horizon."""
-    frame = _success_frame(spark, data_dir)
+    job = ForecastInputs(spark, data_dir)
+    frame = job.success
     current = frame.select("request_id", occupancy_to_bikes(F.col("ocu"), F.col("capacity")).alias("forecast"))
-    err = _actuals(spark, data_dir, frame).join(current, "request_id")
+    err = job.actuals(frame).join(current, "request_id")
     per_h = err.groupBy("horizon_minutes").agg(
         F.count("*").alias("n"), F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae")
     )
