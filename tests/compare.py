@@ -61,3 +61,15 @@ def assert_same(df: DataFrame, data_dir: str, sql: str) -> None:
     w = Counter(tuple(_norm(v) for v in r) for r in want)
     missing, extra = w - g, g - w
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]} (got {len(got)} want {len(want)})"
+
+
+def assert_same_frames(got: DataFrame, want: DataFrame) -> None:
+    """Two Spark results hold the same rows with the same multiplicity (column order by name)."""
+    cols = want.columns
+    assert sorted(got.columns) == sorted(cols), (got.columns, cols)
+    _, g = spark_rows(got.select(*cols))
+    _, w = spark_rows(want)
+    gc = Counter(tuple(_norm(v) for v in r) for r in g)
+    wc = Counter(tuple(_norm(v) for v in r) for r in w)
+    missing, extra = wc - gc, gc - wc
+    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]} (got {len(g)} want {len(w)})"

@@ -27,27 +27,35 @@ def rint1(c: Column) -> Column:
     return F.rint(c * 10) / 10
 
 
-def daily_series(reduced: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Gap-filled 10-minute series per station and local day.
-
-    ``reduced`` holds de-duplicated snapshot rows.  NULL capacity and counts
-    become 0 before bucketing; a bucket takes its latest row (ties to the
-    higher ``ingest_seq``); gap rows carry the previous bucket's capacity and
-    zero counts; ``station_code`` is the station-day's latest code.
-    """
-    order = F.struct("snapshot_time", "ingest_seq")
-    rows = reduced.select(
+def bucket_rows(reduced: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Rows ready for bucketing: local date, bucket start (epoch microseconds) and NULLs turned into 0."""
+    return reduced.select(
         "station_id", "station_code", "snapshot_time", "ingest_seq",
         local_date("snapshot_time", tz).alias("local_date"),
         F.unix_micros(truncate_micros("snapshot_time", BUCKET_MICROS)).alias("bucket"),
         F.coalesce("capacity", F.lit(0)).alias("capacity"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNT_COLUMNS],
     )
-    buckets = rows.groupBy("station_id", "local_date", "bucket").agg(
+
+
+def last_in_bucket_aggs() -> list[Column]:
+    """Aggregates of one bucket: values and code of its latest row, and that row's order key."""
+    order = F.struct("snapshot_time", "ingest_seq")
+    return [
         F.max_by(F.struct("capacity", *COUNT_COLUMNS), order).alias("v"),
         F.max_by("station_code", order).alias("code"),
         F.max(order).alias("last"),
-    )
+    ]
+
+
+def fill_gaps(buckets: DataFrame) -> DataFrame:
+    """Series rows from per-bucket values, adding the missing buckets between a station-day's first and last.
+
+    ``buckets`` has ``station_id``, ``local_date``, ``bucket``, ``v`` (values),
+    ``code`` and ``last`` (order of the bucket's latest row).  Gap rows carry
+    the previous bucket's capacity and zero counts; ``station_code`` is the
+    station-day's latest code.
+    """
     day = Window.partitionBy("station_id", "local_date")
     nxt = F.lead("bucket").over(day.orderBy("bucket"))
     gap_starts = F.when(
@@ -74,6 +82,18 @@ def daily_series(reduced: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     )
 
 
+def daily_series(reduced: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Gap-filled 10-minute series per station and local day.
+
+    ``reduced`` holds de-duplicated snapshot rows.  NULL capacity and counts
+    become 0 before bucketing; a bucket takes its latest row (ties to the
+    higher ``ingest_seq``); gap rows carry the previous bucket's capacity and
+    zero counts; ``station_code`` is the station-day's latest code.
+    """
+    buckets = bucket_rows(reduced, tz).groupBy("station_id", "local_date", "bucket").agg(*last_in_bucket_aggs())
+    return fill_gaps(buckets)
+
+
 def time_of_day_profile(reduced: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Per station and local 10-minute slot: weekday and weekend statistics of available bikes.
 

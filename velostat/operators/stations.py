@@ -30,33 +30,36 @@ def current_document(docs: DataFrame, as_of) -> DataFrame:
     return best.where(F.col("d").isNotNull()).select("d.*")
 
 
-def current_information(info_docs: DataFrame, as_of) -> DataFrame:
-    """Station rows of the current information document, with the entry's position."""
-    doc = current_document(info_docs, as_of)
+def information_of(doc: DataFrame) -> DataFrame:
+    """Station rows of a one-row document frame (from ``current_document``), with the entry's position."""
     return doc.select(F.inline("_entries")).select(
         "station_id", "pos", *information_fields(F.col("e")),
         J.is_absent(F.col("e"), "$.short_name").alias("_code_absent"),
     )
 
 
+def status_of(doc: DataFrame) -> DataFrame:
+    return doc.select("_n_stations", F.inline("_entries")).select("station_id", "_n_stations", *status_fields(F.col("e")))
+
+
+def current_information(info_docs: DataFrame, as_of) -> DataFrame:
+    """Station rows of the current information document, with the entry's position."""
+    return information_of(current_document(info_docs, as_of))
+
+
 def current_status(status_docs: DataFrame, as_of) -> DataFrame:
-    doc = current_document(status_docs, as_of)
-    return doc.select("_n_stations", F.inline("_entries")).select(
-        "station_id", "_n_stations", *status_fields(F.col("e"))
-    )
+    return status_of(current_document(status_docs, as_of))
 
 
-def current_feed_state(info_docs: DataFrame, status_docs: DataFrame, as_of) -> DataFrame:
-    """Each station's current information and status, each feed replaced whole by its latest poll.
+def feed_state(info_doc: DataFrame, status_doc: DataFrame) -> DataFrame:
+    """Each station of two one-row document frames: current information and status side by side.
 
-    ``feed_available`` says the current status document lists any station.
+    ``feed_available`` says the status document lists any station.
     """
-    info = current_information(info_docs, as_of).select("station_id", *INFO_COLUMNS, F.lit(True).alias("in_information"))
-    status = current_status(status_docs, as_of).select(
-        "station_id", "bikes_available", "docks_available", F.lit(True).alias("in_status")
-    )
-    # The current status document is one row; its flag joins on a constant key.
-    flag = current_document(status_docs, as_of).select(F.lit(1).alias("_one"), (F.col("_n_stations") > 0).alias("feed_available"))
+    info = information_of(info_doc).select("station_id", *INFO_COLUMNS, F.lit(True).alias("in_information"))
+    status = status_of(status_doc).select("station_id", "bikes_available", "docks_available", F.lit(True).alias("in_status"))
+    # The status document is one row; its flag joins on a constant key.
+    flag = status_doc.select(F.lit(1).alias("_one"), (F.col("_n_stations") > 0).alias("feed_available"))
     return (
         info.join(status, "station_id", "full")
         .withColumn("_one", F.lit(1))
@@ -70,6 +73,11 @@ def current_feed_state(info_docs: DataFrame, status_docs: DataFrame, as_of) -> D
     )
 
 
+def current_feed_state(info_docs: DataFrame, status_docs: DataFrame, as_of) -> DataFrame:
+    """Each station's current information and status, each feed replaced whole by its latest poll."""
+    return feed_state(current_document(info_docs, as_of), current_document(status_docs, as_of))
+
+
 def list_stations(info_docs: DataFrame, status_docs: DataFrame, as_of) -> DataFrame:
     """Every station of the current information feed with its current bikes and docks.
 
