@@ -74,3 +74,29 @@ def test_outage_stream_resumes_and_replay_is_idempotent(spark, sf001):
     again = spark.read.parquet(parts[-1]).withColumn("local_date", local_date("snapshot_time", "America/Mexico_City"))
     upsert_snapshots(spark, again, store, os.path.join(staging, "replay"))
     assert_same_frames(SJ.read_outages(spark, store), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feedback_stream_equals_batch_store(spark, data_root, folder):
+    from velostat.streaming.feedback import stream_feedback
+
+    d = f"{data_root}/{folder}"
+    assert_same_frames(stream_feedback(spark, d), S.store_feedback(spark, d))
+
+
+def test_feedback_stream_late_rows_across_restarts(spark, sf001):
+    from velostat.streaming.feedback import flush_undecided, read_feedback, start_feedback
+
+    scratch = tempfile.mkdtemp(prefix="feedback-")
+    events = read_table(spark, sf001, "feedback_events")
+    # Land the rows in three files in stored order, so late rows arrive after newer ones.
+    parts = _land_in_parts(spark, sf001, "feedback_events", F.monotonically_increasing_id(), 3, os.path.join(scratch, "parts"))
+    landed = os.path.join(scratch, "landed")
+    os.makedirs(landed)
+    table, log, ckpt = (os.path.join(scratch, n) for n in ("table", "log", "ckpt"))
+    for i, p in enumerate(parts):
+        os.symlink(p, os.path.join(landed, f"batch{i}"))
+        stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
+        start_feedback(stream, table, log, ckpt)
+        flush_undecided(spark, events.where(F.lit(True)) if i == len(parts) - 1 else spark.read.option("recursiveFileLookup", "true").parquet(landed), table, log)
+    assert_same_frames(read_feedback(spark, table), S.store_feedback(spark, sf001))

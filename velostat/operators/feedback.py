@@ -37,45 +37,70 @@ def validate_feedback(events: DataFrame) -> DataFrame:
     )
 
 
+WINDOW_MICROS = LIMIT_WINDOW_SECONDS * 1_000_000
+
+
+def admit_in_order(times, admitted: deque, seeds=None) -> np.ndarray:
+    """Decide rows of one key given in order; ``admitted`` holds earlier admitted times and is updated.
+
+    ``seeds`` marks rows already known to be admitted (decided before); they
+    enter the window without being judged again.
+    """
+    out = np.zeros(len(times), dtype=bool)
+    for i, t in enumerate(times):
+        while admitted and t - admitted[0] >= WINDOW_MICROS:
+            admitted.popleft()
+        if (seeds is not None and seeds[i]) or len(admitted) < LIMIT_COUNT:
+            admitted.append(t)
+            out[i] = True
+    return out
+
+
 def _admit_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk rows sorted by (key, time, text, thumb) and mark admissions; state survives across batches."""
-    window = np.int64(LIMIT_WINDOW_SECONDS * 1_000_000)
     key = None
     admitted: deque = deque()
     for pdf in batches:
         keys = pdf["_key"].to_numpy()
         times = pdf["_t"].to_numpy(dtype=np.int64)
+        seeds = pdf["_seed"].to_numpy(dtype=bool) if "_seed" in pdf else None
         out = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            if keys[i] != key:
-                key = keys[i]
-                admitted.clear()
-            t = times[i]
-            while admitted and t - admitted[0] >= window:
-                admitted.popleft()
-            if len(admitted) < LIMIT_COUNT:
-                admitted.append(t)
-                out[i] = True
+        start = 0
+        for i in range(1, len(pdf) + 1):
+            if i == len(pdf) or keys[i] != keys[start]:
+                if keys[start] != key:
+                    key = keys[start]
+                    admitted.clear()
+                out[start:i] = admit_in_order(times[start:i], admitted, None if seeds is None else seeds[start:i])
+                start = i
         yield pdf.drop(columns=["_key", "_t"]).assign(admitted=out)
 
 
-def rate_limit(accepted: DataFrame, partitions: int | None = None) -> DataFrame:
+def client_key(ip) -> F.Column:
+    """The limit's key: the client address, or ``unknown`` for every row without one."""
+    return F.coalesce(F.col(ip) if isinstance(ip, str) else ip, F.lit(UNKNOWN_CLIENT))
+
+
+def rate_limit(accepted: DataFrame, partitions: int | None = None, seeded: bool = False) -> DataFrame:
     """Mark each submission ``admitted`` under the limit of 5 admitted per client per 60 seconds.
 
     The key is the client address, or ``unknown`` for all rows without one.
     Within a key rows are taken by time, then text and thumb (NULLs first).
+    With ``seeded``, rows whose ``_seed`` is true are admitted rows decided
+    earlier: they count toward the limit and are returned as admitted.
     """
     keyed = accepted.select(
         "received_at", "client_ip", "thumb", "text",
-        F.coalesce("client_ip", F.lit(UNKNOWN_CLIENT)).alias("_key"),
+        (F.col("_key") if "_key" in accepted.columns else client_key("client_ip")).alias("_key"),
         F.unix_micros("received_at").alias("_t"),
+        *([F.col("_seed")] if seeded else []),
     )
     n = partitions or int(accepted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = keyed.repartition(n, "_key").sortWithinPartitions(
         "_key", "_t", F.col("text").asc_nulls_first(), F.col("thumb").asc_nulls_first()
     )
-    schema = "received_at timestamp, client_ip string, thumb string, text string, admitted boolean"
-    return ordered.mapInPandas(_admit_sorted, schema)
+    schema = "received_at timestamp, client_ip string, thumb string, text string" + (", _seed boolean" if seeded else "")
+    return ordered.mapInPandas(_admit_sorted, schema + ", admitted boolean")
 
 
 def rate_limit_feedback(events: DataFrame) -> DataFrame:
