@@ -58,3 +58,12 @@ def test_hourly_p95_rank_error(spark, sf001):
         hi = sum(1 for x in v if x <= r.p95_ms)
         target = 0.95 * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_parsers_match_reference(spark, data_root, folder):
+    from velostat.sources import feeds_sql as FQ
+
+    d = f"{data_root}/{folder}"
+    assert_same(R.parse_station_information(spark, d), d, FQ.PARSE_STATION_INFORMATION_SQL)
+    assert_same(R.parse_station_status(spark, d), d, FQ.PARSE_STATION_STATUS_SQL)
