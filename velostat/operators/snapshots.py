@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat import LOCAL_TZ
@@ -16,17 +16,15 @@ from velostat.schemas import SNAPSHOT_COLUMNS
 def reduce_snapshots(snapshots: DataFrame, order: str = "ingest_seq") -> DataFrame:
     """One row per ``(snapshot_time, station_code)``: the last arrival wins whole.
 
-    A hash aggregate with ``max_by`` rather than a window: repeats collapse in
-    the map-side partial aggregate before the shuffle, and nothing is sorted.
+    Nearly every key is unique (re-sent keys and copies are rare), so a
+    partial aggregate would not shrink the data before the shuffle; a
+    ``row_number`` over the key costs one shuffle and one sort, where a
+    struct-valued ``max_by`` would sort on both sides of the shuffle.
+    Callers select the columns they need first, so the scan reads only those.
     Rows that share ``order`` are copies, so the winner is well defined.
     """
-    others = [c for c in snapshots.columns if c not in ("snapshot_time", "station_code")]
-    best = snapshots.groupBy("snapshot_time", "station_code").agg(
-        F.max_by(F.struct(*others), F.col(order)).alias("_r")
-    )
-    return best.select("snapshot_time", "station_code", *[F.col(f"_r.{c}").alias(c) for c in others]).select(
-        *[c for c in snapshots.columns]
-    )
+    key = Window.partitionBy("snapshot_time", "station_code").orderBy(F.col(order).desc())
+    return snapshots.withColumn("_rn", F.row_number().over(key)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def with_local_date(df: DataFrame, tz: str = LOCAL_TZ, time_col: str = "snapshot_time") -> DataFrame:

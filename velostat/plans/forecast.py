@@ -51,7 +51,8 @@ class ForecastInputs:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return reduce_snapshots(self.table("snapshots"))
+        cols = ["ingest_seq", "snapshot_time", "station_code", "bikes_available", "capacity"]
+        return reduce_snapshots(self.table("snapshots").select(*cols))
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velostat import LOCAL_TZ
 from velostat.functions.localtime import date_lit, instant, local_date
 from velostat.functions.params import DEFAULT_AS_OF, day_range_bounds, local_day
-from velostat.operators.series import SERIES_COLUMNS, daily_series, time_of_day_profile
+from velostat.operators.series import COUNT_COLUMNS, SERIES_COLUMNS, daily_series, time_of_day_profile
 from velostat.operators.snapshots import in_local_days, reduce_snapshots
 from velostat.operators.stations import resolve_station_codes
 from velostat.sources.tables import read_table
@@ -32,16 +32,24 @@ def _only_codes(spark: SparkSession, data_dir: str, df: DataFrame, codes, as_of)
     return df.join(ids, "station_id", "left_semi")
 
 
+SERIES_INPUT = ["ingest_seq", "snapshot_time", "station_id", "station_code", "capacity", *COUNT_COLUMNS]
+PROFILE_INPUT = ["ingest_seq", "snapshot_time", "station_id", "station_code", "bikes_available"]
+
+
+def _snapshots(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return read_table(spark, data_dir, "snapshots").select(*columns)
+
+
 def daily_series_all_days(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Every station's gap-filled 10-minute series for every local day in the snapshot table."""
-    snaps = read_table(spark, data_dir, "snapshots")
+    snaps = _snapshots(spark, data_dir, SERIES_INPUT)
     return daily_series(reduce_snapshots(snaps), tz).select(*SERIES_COLUMNS)
 
 
 def history_today(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, codes=None, tz: str = LOCAL_TZ) -> DataFrame:
     """Every station's series for the local day of ``as_of``, up to ``as_of``."""
     d = local_day(as_of, tz)
-    snaps = read_table(spark, data_dir, "snapshots")
+    snaps = _snapshots(spark, data_dir, SERIES_INPUT)
     day = in_local_days(snaps, d, d, tz).where(F.col("snapshot_time") <= instant(as_of)).drop("local_date")
     series = daily_series(reduce_snapshots(day), tz).select(*SERIES_COLUMNS)
     return _only_codes(spark, data_dir, series, codes, as_of)
@@ -68,7 +76,7 @@ def history_yesterday(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, c
     back by broadcast, so the choice never goes through the driver.
     """
     d = local_day(as_of, tz)
-    snaps = read_table(spark, data_dir, "snapshots")
+    snaps = _snapshots(spark, data_dir, SERIES_INPUT)
     chosen = latest_day(snaps, as_of, tz).select(F.col("latest_day").alias("local_date"))
     week = in_local_days(snaps, d - _dt.timedelta(days=7), d - _dt.timedelta(days=1), tz)
     day = week.join(F.broadcast(chosen), "local_date", "left_semi").drop("local_date")
@@ -79,7 +87,7 @@ def history_yesterday(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, c
 def history_average(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, codes=None, tz: str = LOCAL_TZ) -> DataFrame:
     """Every station's time-of-day profile over the ``days`` local days before ``as_of``."""
     d = local_day(as_of, tz)
-    snaps = read_table(spark, data_dir, "snapshots")
+    snaps = _snapshots(spark, data_dir, PROFILE_INPUT)
     window = in_local_days(snaps, d - _dt.timedelta(days=days), d - _dt.timedelta(days=1), tz).drop("local_date")
     profile = time_of_day_profile(reduce_snapshots(window), tz)
     return _only_codes(spark, data_dir, profile, codes, as_of)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostat import LOCAL_TZ
@@ -22,7 +22,7 @@ from velostat.operators.ingest import build_snapshots, stored_snapshots, upsert_
 from velostat.operators.snapshots import reduce_snapshots
 from velostat.operators.stations import active_stations, code_index, current_information, resolve_codes
 from velostat.plans.history import history_average, history_yesterday
-from velostat.schemas import FEEDBACK_LOG, REQUEST_LOG, SNAPSHOT_COLUMNS
+from velostat.schemas import FEEDBACK_LOG, REQUEST_LOG
 from velostat.session import run_dir
 from velostat.sources.store import append_partitioned, read_store, store_view, write_days
 from velostat.sources.tables import read_table, table_path
@@ -95,10 +95,8 @@ def migrate_legacy(legacy: DataFrame, info_docs: DataFrame, out_path: str, tz: s
         F.timestamp_seconds("last_reported").alias("last_reported"),
         F.struct("_file", "_row").alias("_order"),
     ).withColumn("local_date", local_date("snapshot_time", tz))
-    others = [c for c in SNAPSHOT_COLUMNS if c not in ("snapshot_time", "station_code")]
-    best = converted.groupBy("local_date", "snapshot_time", "station_code").agg(
-        F.max_by(F.struct(*others), "_order").alias("_r")
-    ).select("local_date", "snapshot_time", "station_code", *[F.col(f"_r.{c}").alias(c) for c in others])
+    later_first = Window.partitionBy("local_date", "snapshot_time", "station_code").orderBy(F.col("_order").desc())
+    best = converted.withColumn("_rn", F.row_number().over(later_first)).where(F.col("_rn") == 1).drop("_rn", "_order")
     write_days(best, out_path)
     counts = joined.agg(
         F.count_if(known).alias("rows_migrated"),

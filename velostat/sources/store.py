@@ -11,7 +11,7 @@ always arrive later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,8 @@ def arrival_order() -> Column:
 
 def merge_keep_last(rows: DataFrame) -> DataFrame:
     """One row per ``(snapshot_time, station_code)``; the latest arrival wins whole."""
-    others = [c for c in rows.columns if c not in ("snapshot_time", "station_code", "local_date")]
-    best = rows.groupBy("local_date", "snapshot_time", "station_code").agg(
-        F.max_by(F.struct(*others), arrival_order()).alias("_r")
-    )
-    return best.select("local_date", "snapshot_time", "station_code", *[F.col(f"_r.{c}").alias(c) for c in others])
+    key = Window.partitionBy("local_date", "snapshot_time", "station_code").orderBy(arrival_order().desc())
+    return rows.withColumn("_rn", F.row_number().over(key)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def to_store_layout(rows: DataFrame) -> DataFrame:
