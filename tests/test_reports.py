@@ -67,3 +67,23 @@ def test_feed_parsers_match_reference(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(R.parse_station_information(spark, d), d, FQ.PARSE_STATION_INFORMATION_SQL)
     assert_same(R.parse_station_status(spark, d), d, FQ.PARSE_STATION_STATUS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_queries_match_reference(spark, data_root, folder):
+    from velostat.sources import feeds_sql as FQ
+
+    d = f"{data_root}/{folder}"
+    assert_same(R.parse_station_status(spark, d), d, FQ.PARSE_STATION_STATUS_SQL)
+    assert_same(R.read_status_archive(spark, d), d, FQ.READ_STATUS_ARCHIVE_SQL)
+    assert_same(R.recent_readings(spark, d), d, FQ.RECENT_READINGS_SQL)
+    assert_same(R.exact_minute_lags(spark, d), d, FQ.EXACT_MINUTE_LAGS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lag_chain_matches_brute_force_reference(spark, data_root, folder):
+    from velostat.plans import forecast_sql as FS
+
+    d = f"{data_root}/{folder}"
+    assert_same(P.nearest_lag_join(spark, d), d, FS.NEAREST_LAG_JOIN_SQL)
+    assert_same(P.occupancy_lag_features(spark, d), d, FS.OCCUPANCY_LAG_FEATURES_SQL)

@@ -39,14 +39,54 @@ FROM last_entries
 
 PARSE_STATION_STATUS_SQL = "WITH " + _ENTRIES.format(table="status_docs") + f"""
 SELECT doc_id, to_timestamp(floor(epoch_us(fetched_at) / 1000000)) AS snapshot_time, station_id,
-  {_count("num_bikes_available", "bikes_available")},
-  {_count("num_bikes_disabled", "bikes_disabled")},
-  {_count("num_docks_available", "docks_available")},
-  {_count("num_docks_disabled", "docks_disabled")},
-  {_count("is_installed", "is_installed")},
-  {_count("is_renting", "is_renting")},
-  {_count("is_returning", "is_returning")},
-  CASE WHEN TRY_CAST(json_extract_string(e, '$.last_reported') AS BIGINT) <> 0
-       THEN to_timestamp(TRY_CAST(json_extract_string(e, '$.last_reported') AS BIGINT)) END AS last_reported
+  {{status_fields}}
 FROM last_entries
 """
+
+
+def _status_fields() -> str:
+    return ",\n  ".join(
+        [_count(src, dst) for src, dst in [
+            ("num_bikes_available", "bikes_available"), ("num_bikes_disabled", "bikes_disabled"),
+            ("num_docks_available", "docks_available"), ("num_docks_disabled", "docks_disabled"),
+            ("is_installed", "is_installed"), ("is_renting", "is_renting"), ("is_returning", "is_returning"),
+        ]]
+        + ["CASE WHEN TRY_CAST(json_extract_string(e, '$.last_reported') AS BIGINT) <> 0 "
+           "THEN to_timestamp(TRY_CAST(json_extract_string(e, '$.last_reported') AS BIGINT)) END AS last_reported"]
+    )
+
+
+# The archive minute is the local wall time in the path's YYYYMMDD_HHMM folder.
+_ARCHIVE = (
+    "WITH " + _ENTRIES.format(
+        table="(SELECT *, timezone('America/Mexico_City', strptime(regexp_extract(path, "
+        "'^raw/\\d{4}/\\d{2}/\\d{2}/(\\d{8}_\\d{4})/station_status\\.json$', 1), '%Y%m%d_%H%M')) AS minute_time "
+        "FROM status_docs WHERE regexp_full_match(path, 'raw/\\d{4}/\\d{2}/\\d{2}/\\d{8}_\\d{4}/station_status\\.json'))"
+    )
+    + """, archive AS (
+  SELECT minute_time, station_id, """ + _status_fields() + """
+  FROM last_entries
+  QUALIFY row_number() OVER (PARTITION BY minute_time, station_id ORDER BY doc_id DESC) = 1
+)"""
+)
+
+PARSE_STATION_STATUS_SQL = PARSE_STATION_STATUS_SQL.replace("{status_fields}", _status_fields())
+
+READ_STATUS_ARCHIVE_SQL = _ARCHIVE + " SELECT * FROM archive"
+
+RECENT_READINGS_SQL = _ARCHIVE + """
+SELECT * FROM archive
+WHERE minute_time > TIMESTAMPTZ '2025-03-11 00:00:00+00' - INTERVAL 24 HOUR AND minute_time <= TIMESTAMPTZ '2025-03-11 00:00:00+00'
+"""
+
+EXACT_MINUTE_LAGS_SQL = _ARCHIVE + """
+SELECT a.minute_time, a.station_id, a.bikes_available AS current_bikes,
+  """ + ",\n  ".join(
+    f"CASE WHEN l{k}.station_id IS NULL THEN a.bikes_available ELSE l{k}.bikes_available END AS num_bikes_available_lag_{k}"
+    for k in (1, 2, 3, 6, 12, 144)
+) + """
+FROM archive a
+""" + "\n".join(
+    f"LEFT JOIN archive l{k} ON l{k}.station_id = a.station_id AND l{k}.minute_time = a.minute_time - INTERVAL {10 * k} MINUTE"
+    for k in (1, 2, 3, 6, 12, 144)
+)

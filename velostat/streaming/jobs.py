@@ -22,7 +22,7 @@ from velostat.operators.quality import service_outages
 from velostat.operators.series import SERIES_COLUMNS, bucket_rows, fill_gaps, last_in_bucket_aggs
 from velostat.operators.stations import feed_state
 from velostat.plans.storage import compact_snapshots
-from velostat.schemas import REQUEST_LOG, SNAPSHOT_COLUMNS
+from velostat.schemas import REQUEST_LOG
 from velostat.session import run_dir
 from velostat.sources.feeds import with_entries
 from velostat.sources.store import read_store, write_days
@@ -265,5 +265,3 @@ def stream_station_outages(spark: SparkSession, data_dir: str, tz: str = LOCAL_T
     start_reading_store(stream_table(spark, data_dir, "snapshots"), f"{root}/store", f"{root}/checkpoint", f"{root}/staging", tz)
     return read_outages(spark, f"{root}/store", tz)
 
-
-__all__ = [n for n in dir() if n.startswith(("start_", "stream_", "read_"))] + ["SNAPSHOT_COLUMNS"]
