@@ -87,3 +87,23 @@ def test_lag_chain_matches_brute_force_reference(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(P.nearest_lag_join(spark, d), d, FS.NEAREST_LAG_JOIN_SQL)
     assert_same(P.occupancy_lag_features(spark, d), d, FS.OCCUPANCY_LAG_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_state_queries_match_reference(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(R.current_feed_state(spark, d), d, Q.CURRENT_FEED_STATE_SQL)
+    assert_same(R.list_stations(spark, d), d, Q.LIST_STATIONS_SQL)
+    assert_same(R.active_stations(spark, d), d, Q.ACTIVE_STATIONS_SQL)
+    assert_same(R.resolve_station_codes(spark, d), d, Q.RESOLVE_STATION_CODES_SQL)
+    assert_same(R.station_state(spark, d), d, Q.STATION_STATE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weather_matches_reference(spark, data_root, folder):
+    from velostat.sources import weather_sql as WQ
+
+    d = f"{data_root}/{folder}"
+    assert_same(P.parse_current_weather(spark, d), d, WQ.PARSE_CURRENT_WEATHER_SQL)
+    assert_same(R.parse_hourly_forecast(spark, d), d, WQ.PARSE_HOURLY_FORECAST_SQL)
+    assert_same(P.attach_weather(spark, d), d, WQ.ATTACH_WEATHER_SQL)

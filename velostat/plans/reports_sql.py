@@ -146,3 +146,99 @@ SELECT request_id,
   CASE WHEN hour(lt) >= 5 OR (hour(lt) = 0 AND minute(lt) <= 30) THEN 1.0 ELSE 0.0 END AS is_operating
 FROM t
 """
+
+
+# Current documents at the default as_of 2025-03-11T00:00:00Z: the usable document with the
+# greatest (fetched_at, doc_id) at or before it, for each feed.
+_CURRENT = """
+usable_info AS (
+  SELECT * FROM info_docs
+  WHERE fetched_at <= TIMESTAMPTZ '{as_of}' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.data.stations')) = 'ARRAY'
+), usable_status AS (
+  SELECT * FROM status_docs
+  WHERE fetched_at <= TIMESTAMPTZ '{as_of}' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.data.stations')) = 'ARRAY'
+), cur_info AS (SELECT * FROM usable_info ORDER BY fetched_at DESC, doc_id DESC LIMIT 1),
+cur_status AS (SELECT * FROM usable_status ORDER BY fetched_at DESC, doc_id DESC LIMIT 1),
+info_e AS (
+  SELECT CAST(e.key AS INTEGER) AS pos, e.value AS e, json_extract_string(e.value, '$.station_id') AS station_id
+  FROM cur_info d, json_each(json_extract(d.body, '$.data.stations')) AS e
+), status_e AS (
+  SELECT CAST(e.key AS INTEGER) AS pos, e.value AS e, json_extract_string(e.value, '$.station_id') AS station_id
+  FROM cur_status d, json_each(json_extract(d.body, '$.data.stations')) AS e
+), info_rows AS (
+  SELECT station_id, pos,
+    json_extract_string(e, '$.short_name') AS station_code,
+    json_extract(e, '$.short_name') IS NULL AS code_absent,
+    CASE WHEN json_extract(e, '$.name') IS NULL THEN '' ELSE json_extract_string(e, '$.name') END AS name,
+    TRY_CAST(json_extract_string(e, '$.lat') AS DOUBLE) AS latitude,
+    TRY_CAST(json_extract_string(e, '$.lon') AS DOUBLE) AS longitude,
+    {capacity}
+  FROM info_e WHERE station_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY pos DESC) = 1
+), status_rows AS (
+  SELECT station_id, {status}
+  FROM status_e WHERE station_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY pos DESC) = 1
+)"""
+
+
+def _current(as_of: str = "2025-03-11 00:00:00+00") -> str:
+    from velostat.sources.feeds_sql import _count, _status_fields
+
+    return _CURRENT.format(as_of=as_of, capacity=_count("capacity", "capacity"), status=_status_fields())
+
+
+CURRENT_FEED_STATE_SQL = "WITH " + _current() + """
+SELECT coalesce(i.station_id, s.station_id) AS station_id, i.station_code, i.name, i.capacity,
+       s.bikes_available, s.docks_available,
+       i.station_id IS NOT NULL AS in_information, s.station_id IS NOT NULL AS in_status,
+       coalesce((SELECT json_array_length(json_extract(body, '$.data.stations')) > 0 FROM cur_status), false) AS feed_available
+FROM info_rows i FULL JOIN status_rows s ON i.station_id = s.station_id
+"""
+
+LIST_STATIONS_SQL = "WITH " + _current() + """
+SELECT i.station_id, CASE WHEN i.code_absent THEN '' ELSE i.station_code END AS station_code, i.name, i.latitude, i.longitude,
+       i.capacity,
+       CASE WHEN s.station_id IS NULL THEN 0 ELSE s.bikes_available END AS bikes_available,
+       CASE WHEN s.station_id IS NULL THEN 0 ELSE s.docks_available END AS docks_available
+FROM info_rows i LEFT JOIN status_rows s ON i.station_id = s.station_id
+"""
+
+ACTIVE_STATIONS_SQL = "WITH listed AS (" + LIST_STATIONS_SQL.replace("WITH ", "WITH ", 1) + """)
+SELECT station_id, station_code, name, capacity, bikes_available, docks_available FROM listed
+WHERE station_code IS NOT NULL AND station_code <> '' AND bikes_available >= 0
+"""
+
+_RESOLVED = """, idx AS (
+  SELECT station_code AS code, arg_max(station_id, pos) AS station_id FROM info_rows
+  WHERE station_code IS NOT NULL AND station_code <> '' GROUP BY station_code
+), asked AS (SELECT DISTINCT station_code AS requested_code FROM forecast_requests),
+resolved AS (
+  SELECT a.requested_code, coalesce(c1.code, c2.code, c3.code) AS code,
+         coalesce(c1.station_id, c2.station_id, c3.station_id) AS station_id
+  FROM asked a
+  LEFT JOIN idx c1 ON c1.code = a.requested_code
+  LEFT JOIN idx c2 ON length(a.requested_code) < 3 AND c2.code = lpad(a.requested_code, 3, '0')
+  LEFT JOIN idx c3 ON c3.code = CASE WHEN ltrim(a.requested_code, '0') = '' THEN '0' ELSE ltrim(a.requested_code, '0') END
+)"""
+
+RESOLVE_STATION_CODES_SQL = "WITH " + _current() + _RESOLVED + """
+SELECT requested_code, station_id, code AS station_code FROM resolved
+"""
+
+STATION_STATE_SQL = "WITH " + _current() + _RESOLVED + """
+, joined AS (
+  SELECT r.requested_code, i.station_id IS NOT NULL AND s.station_id IS NOT NULL AS found, i.*, s.*
+  FROM resolved r LEFT JOIN info_rows i ON i.station_id = r.station_id LEFT JOIN status_rows s ON s.station_id = r.station_id
+)
+SELECT requested_code, found,
+  CASE WHEN found THEN station_id END AS station_id, CASE WHEN found THEN station_code END AS station_code,
+  CASE WHEN found THEN name END AS name, CASE WHEN found THEN latitude END AS latitude,
+  CASE WHEN found THEN longitude END AS longitude, CASE WHEN found THEN capacity END AS capacity,
+  CASE WHEN found THEN bikes_available END AS bikes_available, CASE WHEN found THEN docks_available END AS docks_available,
+  CASE WHEN found THEN is_installed END AS is_installed, CASE WHEN found THEN is_renting END AS is_renting,
+  CASE WHEN found THEN is_returning END AS is_returning, CASE WHEN found THEN last_reported END AS last_reported
+FROM joined
+"""
