@@ -217,3 +217,22 @@ def test_status_parse_absent_null_and_booleans(spark):
     assert (out["2"].bikes_available, out["2"].is_renting) == (None, 0)
     assert out["2"].last_reported.replace(tzinfo=None) == dt.datetime(2024, 1, 15, 14)
     assert out["1"].snapshot_time.replace(tzinfo=None) == dt.datetime(2024, 1, 15, 14)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([0.0, 1.0, 1.5, 2.0, 7.25, 100.0, 1e6, -3.0])), min_size=1, max_size=80))
+def test_exact_percentiles_match_interpolated_ranks(spark, rows):
+    from velostat.operators.quantiles import exact_percentiles
+
+    df = spark.createDataFrame([(g, v) for g, v in rows], "g int, v double")
+    out = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.0, 0.5, 0.95, 1.0], ["p0", "p50", "p95", "p100"]).collect()}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for gg, v in rows if gg == g)
+        n = len(vals)
+        for q, name in [(0.0, "p0"), (0.5, "p50"), (0.95, "p95"), (1.0, "p100")]:
+            pos = q * (n - 1)
+            lo = int(pos)
+            hi = min(lo + 1, n - 1)
+            want = vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+            assert abs(getattr(out[g], name) - want) < 1e-9
+        assert out[g].n == n
