@@ -2,10 +2,11 @@
 
 The rate limit is a recurrence: whether a submission is admitted depends on
 which earlier ones were admitted, so it cannot be a sliding-window count.
-Rows are hash-partitioned by client key and sorted inside each partition;
-a vectorised pass then walks each key in order keeping only the admitted
-times of the last 60 seconds (at most five), so memory stays constant
-however many submissions one key sends.
+Each key's rows are split into runs separated by pauses of 60 seconds or
+more (the limit forgets everything over such a pause), the runs are
+hash-partitioned and sorted, and a pass walks each run in order keeping only
+the admitted times of the last 60 seconds (at most five).  A key that sends
+a third of all rows thus spreads over many tasks, with constant memory.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat import LOCAL_TZ
@@ -76,6 +77,36 @@ def _admit_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.drop(columns=["_key", "_t"]).assign(admitted=out)
 
 
+def with_sessions(keyed: DataFrame) -> DataFrame:
+    """Add ``_session``: the start time of the row's run of submissions without a 60-second pause.
+
+    The limit's state is empty after any pause of 60 seconds or more, so runs
+    are independent and a busy key is split into many of them.  Gaps are found
+    inside (key, hour) windows; a row that opens an hour looks back through a
+    per-key summary of earlier hours (one row per hour), so no window ever
+    spans a key's whole history.
+    """
+    hour = 3600 * 1_000_000
+    rows = keyed.withColumn("_h", F.floor(F.col("_t") / hour))
+    in_hour = Window.partitionBy("_key", "_h").orderBy("_t")
+    rows = rows.withColumn("_prev", F.lag("_t").over(in_hour))
+    hours = rows.groupBy("_key", "_h").agg(F.max("_t").alias("_last"), F.min("_t").alias("_first"))
+    by_hour = Window.partitionBy("_key").orderBy("_h")
+    hours = hours.withColumn("_prev_last", F.lag("_last").over(by_hour))
+    opens_hour = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= WINDOW_MICROS)
+    hours = hours.withColumn("_open_start", F.when(opens_hour, F.col("_first")))
+    rows = rows.join(hours.select("_key", "_h", "_prev_last", "_open_start"), ["_key", "_h"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
+    starts = F.when(prev.isNull() | (F.col("_t") - prev >= WINDOW_MICROS), F.col("_t"))
+    rows = rows.withColumn("_start", starts)
+    # Latest start in each hour, then carried to later hours that open without a pause.
+    latest = rows.groupBy("_key", "_h").agg(F.max("_start").alias("_latest"))
+    latest = latest.withColumn("_carry", F.last("_latest", ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.join(latest.select("_key", "_h", "_carry"), ["_key", "_h"])
+    session = F.coalesce(F.max("_start").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carry"))
+    return rows.withColumn("_session", session).drop("_h", "_prev", "_prev_last", "_open_start", "_start", "_carry")
+
+
 def client_key(ip) -> F.Column:
     """The limit's key: the client address, or ``unknown`` for every row without one."""
     return F.coalesce(F.col(ip) if isinstance(ip, str) else ip, F.lit(UNKNOWN_CLIENT))
@@ -96,9 +127,10 @@ def rate_limit(accepted: DataFrame, partitions: int | None = None, seeded: bool
         *([F.col("_seed")] if seeded else []),
     )
     n = partitions or int(accepted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.repartition(n, "_key").sortWithinPartitions(
-        "_key", "_t", F.col("text").asc_nulls_first(), F.col("thumb").asc_nulls_first()
-    )
+    sessions = with_sessions(keyed)
+    ordered = sessions.repartition(n, "_key", "_session").sortWithinPartitions(
+        "_key", "_session", "_t", F.col("text").asc_nulls_first(), F.col("thumb").asc_nulls_first()
+    ).withColumn("_key", F.concat_ws("\u0001", F.col("_key"), F.col("_session").cast("string"))).drop("_session")
     schema = "received_at timestamp, client_ip string, thumb string, text string" + (", _seed boolean" if seeded else "")
     return ordered.mapInPandas(_admit_sorted, schema + ", admitted boolean")
 
