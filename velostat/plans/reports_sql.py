@@ -242,3 +242,42 @@ SELECT requested_code, found,
   CASE WHEN found THEN is_returning END AS is_returning, CASE WHEN found THEN last_reported END AS last_reported
 FROM joined
 """
+
+
+STATION_INFO_CHANGES_SQL = """
+WITH info AS (
+  SELECT doc_id, fetched_at, body FROM info_docs
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.data.stations')) = 'ARRAY'
+), seq AS (SELECT doc_id, fetched_at, row_number() OVER (ORDER BY fetched_at, doc_id) AS s FROM info),
+entries AS (
+  SELECT d.doc_id, CAST(e.key AS INTEGER) AS pos, e.value AS e, json_extract_string(e.value, '$.station_id') AS station_id
+  FROM info d, json_each(json_extract(d.body, '$.data.stations')) AS e
+), last_entries AS (
+  SELECT doc_id, station_id,
+    json_extract_string(e, '$.short_name') AS station_code,
+    CASE WHEN json_extract(e, '$.name') IS NULL THEN '' ELSE json_extract_string(e, '$.name') END AS name,
+    CASE WHEN json_extract(e, '$.capacity') IS NULL THEN 0 ELSE TRY_CAST(json_extract_string(e, '$.capacity') AS BIGINT) END AS capacity,
+    TRY_CAST(json_extract_string(e, '$.lat') AS DOUBLE) AS latitude,
+    TRY_CAST(json_extract_string(e, '$.lon') AS DOUBLE) AS longitude
+  FROM entries WHERE station_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY doc_id, station_id ORDER BY pos DESC) = 1
+), marked AS (
+  SELECT l.*, q.s, q.fetched_at,
+         struct_pack(c := station_code, n := name, k := capacity, a := latitude, o := longitude) AS v,
+         lag(q.s) OVER w AS prev_s,
+         lag(struct_pack(c := station_code, n := name, k := capacity, a := latitude, o := longitude)) OVER w AS prev_v
+  FROM last_entries l JOIN seq q USING (doc_id)
+  WINDOW w AS (PARTITION BY station_id ORDER BY q.s)
+), runs AS (
+  SELECT *, sum(CASE WHEN prev_s IS NULL OR prev_s <> s - 1 OR prev_v IS DISTINCT FROM v THEN 1 ELSE 0 END)
+            OVER (PARTITION BY station_id ORDER BY s) AS run
+  FROM marked
+), spans AS (
+  SELECT station_id, run, min(fetched_at) AS valid_from, max(s) AS last_s,
+         any_value(station_code) AS station_code, any_value(name) AS name, any_value(capacity) AS capacity,
+         any_value(latitude) AS latitude, any_value(longitude) AS longitude
+  FROM runs GROUP BY station_id, run
+)
+SELECT p.station_id, p.valid_from, q.fetched_at AS valid_to, p.station_code, p.name, p.capacity, p.latitude, p.longitude
+FROM spans p LEFT JOIN seq q ON q.s = p.last_s + 1
+"""
