@@ -107,3 +107,17 @@ def test_weather_matches_reference(spark, data_root, folder):
     assert_same(P.parse_current_weather(spark, d), d, WQ.PARSE_CURRENT_WEATHER_SQL)
     assert_same(R.parse_hourly_forecast(spark, d), d, WQ.PARSE_HOURLY_FORECAST_SQL)
     assert_same(P.attach_weather(spark, d), d, WQ.ATTACH_WEATHER_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_chain_matches_reference(spark, data_root, folder):
+    from velostat.plans import forecast_sql as FS
+
+    d = f"{data_root}/{folder}"
+    assert_same(P.validate_forecast_requests(spark, d), d, FS.VALIDATE_FORECAST_REQUESTS_SQL)
+    assert_same(P.attach_station_features(spark, d), d, FS.ATTACH_STATION_FEATURES_SQL)
+    assert_same(P.attach_station_activity(spark, d), d, FS.ATTACH_STATION_ACTIVITY_SQL)
+    assert_same(P.assemble_features(spark, d), d, FS.ASSEMBLE_FEATURES_SQL)
+    assert_same(P.forecast_status(spark, d), d, FS.FORECAST_STATUS_SQL)
+    assert_same(P.postprocess(spark, d), d, FS.POSTPROCESS_FORECAST_SQL)
+    assert_same(P.no_change_baseline_mae(spark, d), d, FS.NO_CHANGE_BASELINE_MAE_SQL)

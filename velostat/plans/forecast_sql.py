@@ -85,3 +85,174 @@ SELECT request_id, CASE WHEN ok THEN 'OK' ELSE 'INSUFFICIENT_DATA' END AS status
   CASE WHEN ok THEN CASE WHEN c0 = 0 THEN 20 ELSE c0 END END AS capacity
 FROM filled
 """
+
+
+_WEATHER = ["temperature_2m", "rain", "surface_pressure", "cloud_cover", "wind_speed_10m", "relative_humidity_2m"]
+
+
+def _strict(f: str) -> str:
+    j, s = f"json_extract(b, '$.{f}')", f"json_extract_string(b, '$.{f}')"
+    return (
+        f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST({s} AS DOUBLE) "
+        f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+        f"THEN CAST(trim({s}) AS DOUBLE) END"
+    )
+
+
+_VALIDATED = """
+parsed AS (
+  SELECT request_id, received_at, station_code,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS obj,
+         CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS b
+  FROM forecast_requests
+), fields AS (
+  SELECT request_id, received_at, station_code, obj, """ + ", ".join(f"{_strict(f)} AS w_{f}" for f in _WEATHER) + """,
+    CASE WHEN json_extract(b, '$.model') IS NULL THEN 'm1'
+         WHEN json_type(json_extract(b, '$.model')) = 'VARCHAR' AND json_extract_string(b, '$.model') IN ('m1', 'm2')
+         THEN json_extract_string(b, '$.model') END AS w_model
+  FROM parsed
+), validated AS (
+  SELECT request_id, received_at, station_code, reason IS NULL AS ok, reason,
+    """ + ", ".join(f"CASE WHEN reason IS NULL THEN w_{f} END AS {f}" for f in _WEATHER) + """,
+    CASE WHEN reason IS NULL THEN w_model END AS model
+  FROM (SELECT *, CASE WHEN NOT obj THEN 'bad_json' """ + " ".join(
+    f"WHEN w_{f} IS NULL THEN 'missing_or_invalid_{f}'" for f in _WEATHER
+) + """ WHEN w_model IS NULL THEN 'invalid_model' END AS reason FROM fields)
+)"""
+
+VALIDATE_FORECAST_REQUESTS_SQL = "WITH " + _VALIDATED + """
+SELECT request_id, received_at, station_code, """ + ", ".join(_WEATHER) + """, model, reason AS reject_reason FROM validated
+"""
+
+_POI = ["commerce", "finance", "culture", "education", "sport_recreation", "hotels", "food", "health", "drink"]
+_STATIC = [f"{k}_pois_300m" for k in _POI] + [
+    "transit_nearest_station_m", "transit_stations_300m", "ids_population_300m", "ids_300m", "utm_x", "utm_y"
+]
+_STATIC_DEFAULT = {**{f"{k}_pois_300m": 0.0 for k in _POI}, "transit_nearest_station_m": 500.0, "transit_stations_300m": 1.0,
+                   "ids_population_300m": 10000.0, "ids_300m": 0.5, "utm_x": 485000.0, "utm_y": 2150000.0}
+_TRENDS = [f"ocu_trend_{k}" for k in (1, 2, 6, 12)]
+
+_LAG_ROWS = "WITH " + _LAGS + f""",
+wide AS (SELECT request_id, {_pivot()} FROM lags GROUP BY request_id),
+filled AS (SELECT *, (m0 AND c0 IS NOT NULL) AS ok, {_filled()} FROM wide),
+olf AS (
+  SELECT request_id, CASE WHEN ok THEN 'OK' ELSE 'INSUFFICIENT_DATA' END AS status,
+    """ + ", ".join(f"CASE WHEN ok THEN f_{n} END AS {n}" for n in _NAMES) + ", " + ", ".join(
+    f"CASE WHEN ok THEN f_ocu - f_ocu_lag_{k} END AS ocu_trend_{k}" for k in (1, 2, 6, 12)
+) + """,
+    CASE WHEN ok THEN CASE WHEN c0 = 0 THEN 20 ELSE c0 END END AS capacity
+  FROM filled
+), ok_rows AS (
+  SELECT o.*, r.station_code AS code, r.received_at, timezone('America/Mexico_City', r.received_at) AS lt
+  FROM olf o JOIN resolved r USING (request_id) WHERE o.status = 'OK'
+), sf AS (SELECT *, true AS hit FROM station_features),
+act AS (SELECT station_code, weekday, hour, any_value(station_netflow_rate) AS net, any_value(station_turnover_rate) AS turn
+        FROM station_activity GROUP BY ALL),
+featured AS (
+  SELECT k.*, coalesce(sf.hit, false) AS matched, coalesce(sf.capacity, CAST(k.capacity AS DOUBLE)) AS capacity_feature,
+    """ + ", ".join(f"coalesce(sf.{c}, {_STATIC_DEFAULT[c]}) AS {c}" for c in _STATIC) + """,
+    CASE WHEN a.station_code IS NULL THEN 0.0 ELSE a.net END AS station_netflow_rate,
+    CASE WHEN a.station_code IS NULL THEN 0.0 ELSE a.turn END AS station_turnover_rate,
+    sin(2 * pi() * (hour(lt) + minute(lt) / 60.0) / 24) AS time_sin, cos(2 * pi() * (hour(lt) + minute(lt) / 60.0) / 24) AS time_cos,
+    sin(2 * pi() * (isodow(lt) - 1) / 7) AS day_sin, cos(2 * pi() * (isodow(lt) - 1) / 7) AS day_cos,
+    CASE WHEN isodow(lt) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend,
+    CASE WHEN CAST(lt AS DATE) IN (SELECT holiday_date FROM holidays) THEN 1.0 ELSE 0.0 END AS is_holiday,
+    CASE WHEN hour(lt) >= 5 OR (hour(lt) = 0 AND minute(lt) <= 30) THEN 1.0 ELSE 0.0 END AS is_operating
+  FROM ok_rows k
+  LEFT JOIN sf ON sf.station_code = k.code
+  LEFT JOIN act a ON a.station_code = k.code AND a.weekday = isodow(k.lt) - 1 AND a.hour = hour(k.lt)
+)"""
+
+ATTACH_STATION_FEATURES_SQL = _LAG_ROWS + """
+SELECT request_id, matched, capacity_feature, """ + ", ".join(_STATIC) + """ FROM featured
+"""
+
+ATTACH_STATION_ACTIVITY_SQL = _LAG_ROWS + """
+SELECT request_id, station_netflow_rate, station_turnover_rate FROM featured
+"""
+
+_VECTOR = "[" + ", ".join(
+    [*_NAMES, *_TRENDS, "time_sin", "time_cos", "day_sin", "day_cos", "is_weekend", "is_holiday", "capacity_feature",
+     "is_operating", *_STATIC, "station_netflow_rate", "station_turnover_rate"]
+    + [f"v.{w}" for w in _WEATHER]
+) + "]"
+
+_ASSEMBLED = _LAG_ROWS + ", " + _VALIDATED + f""",
+vectors AS (
+  SELECT f.request_id, CAST({_VECTOR} AS DOUBLE[]) AS features
+  FROM featured f JOIN validated v USING (request_id) WHERE v.ok
+), assembled AS (
+  SELECT request_id, CASE WHEN len(list_filter(features, lambda x: x IS NULL OR isnan(x))) > 0 THEN 'INVALID_FEATURES' ELSE 'SUCCESS' END AS status,
+         features
+  FROM vectors
+)"""
+
+ASSEMBLE_FEATURES_SQL = _ASSEMBLED + " SELECT * FROM assembled"
+
+_STATUS = _ASSEMBLED + """,
+days AS (SELECT DISTINCT station_code, CAST(timezone('America/Mexico_City', snapshot_time) AS DATE) AS d FROM snapshots),
+base AS (
+  SELECT r.request_id, r.station_code, CAST(timezone('America/Mexico_City', r.received_at) AS DATE) AS d, r.received_at
+  FROM resolved r JOIN validated v USING (request_id) WHERE v.ok AND r.station_code IS NOT NULL
+), statuses AS (
+  SELECT b.request_id, b.received_at, b.station_code,
+    CASE
+      WHEN NOT EXISTS (SELECT 1 FROM days x WHERE x.d IN (b.d, b.d - 1)) THEN 'INSUFFICIENT_DATA'
+      WHEN NOT EXISTS (SELECT 1 FROM days x WHERE x.d IN (b.d, b.d - 1) AND x.station_code = b.station_code) THEN 'STATION_NOT_FOUND'
+      WHEN coalesce(o.status, 'INSUFFICIENT_DATA') = 'INSUFFICIENT_DATA' THEN 'INSUFFICIENT_DATA'
+      WHEN a.status = 'INVALID_FEATURES' THEN 'INVALID_FEATURES'
+      ELSE 'SUCCESS'
+    END AS status,
+    o.ocu, o.capacity, o.ocu_trend_1, o.ocu_trend_6
+  FROM base b LEFT JOIN olf o USING (request_id) LEFT JOIN assembled a USING (request_id)
+)"""
+
+FORECAST_STATUS_SQL = _STATUS + """
+SELECT request_id, CAST(CASE status WHEN 'SUCCESS' THEN 0 WHEN 'STATION_NOT_FOUND' THEN 1 WHEN 'INSUFFICIENT_DATA' THEN 2
+                                    WHEN 'INVALID_FEATURES' THEN 4 END AS INTEGER) AS status_code, status
+FROM statuses
+"""
+
+
+def _bikes(occ: str) -> str:
+    x = f"round_even(({occ}) * capacity, 0)"
+    return f"CASE WHEN ({occ}) IS NULL THEN NULL ELSE CAST(least(greatest({x}, 0), capacity) AS BIGINT) END"
+
+
+POSTPROCESS_FORECAST_SQL = _STATUS + """,
+h AS (
+  SELECT s.*, CAST(hz.h AS INTEGER) AS horizon_minutes,
+         make_timestamptz(epoch_us(s.received_at) + CAST(hz.h AS BIGINT) * 60000000) AS forecast_time,
+         CASE hz.h WHEN 20 THEN ocu_trend_1 WHEN 40 THEN -ocu_trend_6 END AS delta, hz.h <> 60 AS has_model
+  FROM statuses s, (VALUES (20), (40), (60)) hz(h) WHERE s.status = 'SUCCESS'
+), o AS (
+  SELECT *, hour(timezone('America/Mexico_City', forecast_time)) >= 5
+            OR (hour(timezone('America/Mexico_City', forecast_time)) = 0 AND minute(timezone('America/Mexico_City', forecast_time)) <= 30) AS open
+  FROM h
+), occ AS (
+  SELECT *, CASE WHEN NOT open THEN 0.0
+                 WHEN has_model THEN CASE WHEN ocu + delta IS NULL THEN NULL ELSE least(greatest(ocu + delta, 0.0), 1.0) END
+                 ELSE ocu END AS occupancy_predicted
+  FROM o
+)
+SELECT request_id, horizon_minutes, forecast_time, occupancy_predicted,
+       CASE WHEN NOT open THEN 0 ELSE """ + _bikes("occupancy_predicted") + """ END AS bikes_predicted,
+       """ + _bikes("ocu") + """ AS current_bikes
+FROM occ
+"""
+
+NO_CHANGE_BASELINE_MAE_SQL = _STATUS + """,
+h AS (
+  SELECT s.request_id, s.station_code, CAST(hz.h AS INTEGER) AS horizon_minutes,
+         epoch_us(s.received_at) + CAST(hz.h AS BIGINT) * 60000000 AS target, """ + _bikes("ocu") + """ AS forecast
+  FROM statuses s, (VALUES (20), (40), (60)) hz(h) WHERE s.status = 'SUCCESS'
+), near AS (
+  SELECT h.*, r.bikes_available,
+         row_number() OVER (PARTITION BY h.request_id, h.horizon_minutes
+                            ORDER BY abs(epoch_us(r.snapshot_time) - h.target), r.snapshot_time) AS rn
+  FROM h JOIN reduced r ON r.station_code = h.station_code AND abs(epoch_us(r.snapshot_time) - h.target) <= 300000000
+), used AS (SELECT * FROM near WHERE rn = 1 AND bikes_available IS NOT NULL)
+SELECT CAST(hz.h AS INTEGER) AS horizon_minutes, count(u.request_id) AS n, avg(abs(u.forecast - u.bikes_available)) AS mae
+FROM (VALUES (20), (40), (60)) hz(h) LEFT JOIN used u ON u.horizon_minutes = hz.h
+GROUP BY hz.h
+"""
