@@ -59,3 +59,10 @@ def strict_number(v: Column, path: str) -> Column:
 
 def is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
+
+
+def value_or_default(field_value: Column, type_: str, default) -> Column:
+    """A field already taken out of an object as a variant: absent (SQL NULL) gives ``default``,
+    JSON null gives NULL, anything else is cast to ``type_`` (booleans give 1/0)."""
+    d = F.lit(default).cast(type_) if default is not None else F.lit(None).cast(type_)
+    return F.when(field_value.isNull(), d).otherwise(F.try_variant_get(field_value, "$", type_))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostat.functions import json as J
 from velostat.functions.localtime import instant
 from velostat.sources.feeds import STATUS_VALUE_COLUMNS, information_fields, status_fields, with_entries
 
@@ -34,7 +33,7 @@ def information_of(doc: DataFrame) -> DataFrame:
     """Station rows of a one-row document frame (from ``current_document``), with the entry's position."""
     return doc.select(F.inline("_entries")).select(
         "station_id", "pos", *information_fields(F.col("e")),
-        J.is_absent(F.col("e"), "$.short_name").alias("_code_absent"),
+        F.col("e.short_name").isNull().alias("_code_absent"),
     )
 
 

@@ -33,51 +33,67 @@ STATUS_FLAGS = ["is_installed", "is_renting", "is_returning"]
 STATUS_VALUE_COLUMNS = [c for c, _ in STATUS_COUNTS] + STATUS_FLAGS + ["last_reported"]
 
 
+# Keys read from a feed entry, information and status together; each stays a variant so an
+# absent key (SQL NULL) is kept apart from a JSON null (variant null).
+ENTRY_KEYS = [
+    "station_id", "short_name", "name", "lat", "lon", "capacity",
+    "num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled",
+    "is_installed", "is_renting", "is_returning", "last_reported",
+]
+ENTRY_TYPE = "struct<" + ", ".join(f"{k}: variant" for k in ENTRY_KEYS) + ">"
+
+
 def with_entries(docs: DataFrame, body: str = "body") -> DataFrame:
     """Keep usable documents and add ``_entries``: the last entry per station id, in order.
 
     ``_entries`` is an array of ``struct<station_id, pos, e>`` where ``e`` is
-    the entry as a variant.  Entries without a station id are dropped.  An
-    empty station list gives an empty array (the document is still usable).
+    the entry cast once to a struct of variants (one lookup pass per entry).
+    Entries that are not objects or lack a station id are dropped.  An empty
+    station list gives an empty array (the document is still usable).
     ``_n_stations`` counts the raw list's entries.
     """
     parsed = (
         docs.withColumn("_stations", J.stations_list(J.parse(body)))
         .where(F.col("_stations").isNotNull())
         .withColumn("_n_stations", F.size("_stations"))
+        .withColumn("_stations", F.transform("_stations", lambda e: F.try_variant_get(e, "$", ENTRY_TYPE)))
     )
-    keyed = parsed.withColumn(
-        "_keys",
-        F.array_sort(
-            F.filter(
-                F.transform("_stations", lambda e, i: F.struct(F.try_variant_get(e, "$.station_id", "string").alias("station_id"), (-i).alias("neg_pos"))),
-                lambda k: k["station_id"].isNotNull(),
-            )
+    # Entries as (id, -position, entry), sorted by id then latest position first.  The lambdas
+    # never reach outside their own arguments, so each document is parsed once, not once per entry.
+    tagged = F.transform(
+        "_stations",
+        lambda e, i: F.struct(
+            F.try_variant_get(e["station_id"], "$", "string").alias("station_id"), (-i).alias("neg_pos"), e.alias("e")
         ),
     )
-    # Sorted by id, then latest position first: the first of each id is the last entry.
-    last = keyed.withColumn(
-        "_keys", F.filter("_keys", lambda k, i: (i == 0) | (F.get(F.col("_keys"), i - 1)["station_id"] != k["station_id"]))
+    by_id = F.array_sort(
+        F.filter(tagged, lambda k: k["station_id"].isNotNull()),
+        lambda a, b: F.when(a["station_id"] < b["station_id"], -1)
+        .when(a["station_id"] > b["station_id"], 1)
+        .otherwise((a["neg_pos"] - b["neg_pos"]).cast("int")),
     )
-    return last.withColumn(
-        "_entries",
-        F.transform(
-            "_keys",
-            lambda k: F.struct(
-                k["station_id"].alias("station_id"), (-k["neg_pos"]).alias("pos"), F.get(F.col("_stations"), -k["neg_pos"]).alias("e")
-            ),
-        ),
-    ).drop("_keys", "_stations")
+    keyed = parsed.withColumn("_keys", by_id)
+    # The first of each id is its last entry: compare each element with the one before it.
+    previous = F.concat(F.array(F.lit(None).cast("string")), F.transform("_keys", lambda k: k["station_id"]))
+    firsts = F.filter(
+        F.zip_with("_keys", previous, lambda k, p: F.struct(k.alias("k"), (p.isNull() | (p != k["station_id"])).alias("first"))),
+        lambda x: x["k"].isNotNull() & x["first"],
+    )
+    entries = F.transform(
+        firsts,
+        lambda x: F.struct(x["k"]["station_id"].alias("station_id"), (-x["k"]["neg_pos"]).alias("pos"), x["k"]["e"].alias("e")),
+    )
+    return keyed.withColumn("_entries", entries).drop("_keys", "_stations")
 
 
 def information_fields(e: Column) -> list[Column]:
     """Station-information fields of one entry, with the feed's defaults."""
     return [
-        J.typed_or_default(e, "$.short_name", "string", None).alias("station_code"),
-        J.typed_or_default(e, "$.name", "string", "").alias("name"),
-        J.typed_or_default(e, "$.lat", "double", None).alias("latitude"),
-        J.typed_or_default(e, "$.lon", "double", None).alias("longitude"),
-        J.long_or_default(e, "$.capacity", 0).alias("capacity"),
+        J.value_or_default(e["short_name"], "string", None).alias("station_code"),
+        J.value_or_default(e["name"], "string", "").alias("name"),
+        J.value_or_default(e["lat"], "double", None).alias("latitude"),
+        J.value_or_default(e["lon"], "double", None).alias("longitude"),
+        J.value_or_default(e["capacity"], "bigint", 0).alias("capacity"),
     ]
 
 
@@ -88,9 +104,9 @@ def epoch_or_null(seconds: Column) -> Column:
 
 def status_fields(e: Column) -> list[Column]:
     """Station-status fields of one entry: absent counts and flags are 0, JSON null stays NULL."""
-    counts = [J.long_or_default(e, f"$.{src}", 0).alias(dst) for dst, src in STATUS_COUNTS]
-    flags = [J.long_or_default(e, f"$.{f}", 0).alias(f) for f in STATUS_FLAGS]
-    reported = epoch_or_null(F.try_variant_get(e, "$.last_reported", "bigint")).alias("last_reported")
+    counts = [J.value_or_default(e[src], "bigint", 0).alias(dst) for dst, src in STATUS_COUNTS]
+    flags = [J.value_or_default(e[f], "bigint", 0).alias(f) for f in STATUS_FLAGS]
+    reported = epoch_or_null(F.try_variant_get(e["last_reported"], "$", "bigint")).alias("last_reported")
     return counts + flags + [reported]
 
 
