@@ -49,20 +49,20 @@ def nearest_within(
     r_us = F.unix_micros(F.col(row_time))
     binned_rows = rows.select(
         F.col(key).alias("_k"), F.floor(r_us / width).alias("_bin"), r_us.alias("_r"),
-        F.struct(*row_fields).alias("_row"),
+        *[F.col(f).alias(f"_f_{f}") for f in row_fields],
     )
     near = (F.col("_r").isNotNull()) & (F.abs(F.col("_r") - F.col("_t")) <= tol)
+    # One long orders candidates by distance, then the earlier of two equally distant rows.
+    rank = F.abs(F.col("_r") - F.col("_t")) * 2 + (F.col("_r") > F.col("_t")).cast("bigint")
     # A left join keeps targets without candidates; min_by skips rows whose ordering is NULL.
+    # Each field is taken on its own, so fixed-width fields keep the aggregate hash-based.
     best = (
         binned_targets.join(binned_rows, ["_k", "_bin"], "left")
-        .select(*target_id, F.when(near, F.col("_row")).alias("_row"),
-                F.when(near, F.struct(F.abs(F.col("_r") - F.col("_t")), F.col("_r"))).alias("_ord"))
+        .select(*target_id, F.when(near, rank).alias("_rank"), *[F.col(f"_f_{f}") for f in row_fields])
         .groupBy(*target_id)
-        .agg(F.min_by("_row", "_ord").alias("_best"))
-    )
-    return best.select(
-        *target_id, F.col("_best").isNotNull().alias("matched"), *[F.col(f"_best.{f}").alias(f) for f in row_fields]
+        .agg(F.min("_rank").alias("_best"), *[F.min_by(f"_f_{f}", "_rank").alias(f) for f in row_fields])
     )
+    return best.select(*target_id, F.col("_best").isNotNull().alias("matched"), *row_fields)
 
 
 def latest_at_or_before(

@@ -130,22 +130,24 @@ def occupancy_lag_features(lags: DataFrame) -> DataFrame:
     a matched lag with NULL occupancy stays NULL.  Without an offset-0 match,
     or with a NULL capacity there, the status is ``INSUFFICIENT_DATA``.
     """
+    at = F.col("offset_minutes")
+    # One row per (request, offset): each pivoted value is the only non-NULL input of its aggregate,
+    # and fixed-width values keep the aggregate hash-based.
     by_request = lags.groupBy("request_id").agg(
-        *[
-            F.first(F.when(F.col("offset_minutes") == o, F.struct("matched", "ocu", "capacity")), ignorenulls=True).alias(f"_o{o}")
-            for o in LAG_OFFSETS
-        ]
+        *[F.max(F.when(at == o, F.col("matched"))).alias(f"_m{o}") for o in LAG_OFFSETS],
+        *[F.max(F.when(at == o, F.col("ocu"))).alias(f"_o{o}") for o in LAG_OFFSETS],
+        F.max(F.when(at == 0, F.col("capacity"))).alias("_cap0"),
     )
-    ok = F.col("_o0.matched") & F.col("_o0.capacity").isNotNull()
+    ok = F.coalesce(F.col("_m0"), F.lit(False)) & F.col("_cap0").isNotNull()
     filled: list[Column] = []
     for o in LAG_OFFSETS:
-        here = F.col(f"_o{o}.ocu")
-        filled.append(here if not filled else F.when(F.col(f"_o{o}.matched"), here).otherwise(filled[-1]))
+        here = F.col(f"_o{o}")
+        filled.append(here if not filled else F.when(F.col(f"_m{o}"), here).otherwise(filled[-1]))
     out = [F.when(ok, "OK").otherwise("INSUFFICIENT_DATA").alias("status")]
     out += [F.when(ok, c).alias(n) for c, n in zip(filled, LAG_NAMES)]
-    by_request = by_request.select("request_id", "_o0", *out)
+    by_request = by_request.select("request_id", "_cap0", *out)
     trends = [(F.col("ocu") - F.col(f"ocu_lag_{k}")).alias(f"ocu_trend_{k}") for k in TREND_LAGS]
-    cap = F.col("_o0.capacity")
+    cap = F.col("_cap0")
     capacity = F.when(F.col("status") == "OK", F.when(cap == 0, F.lit(CAPACITY_WHEN_ZERO).cast("bigint")).otherwise(cap))
     return by_request.select("request_id", "status", *LAG_NAMES, *trends, capacity.alias("capacity"))
 
