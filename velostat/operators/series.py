@@ -90,7 +90,20 @@ def daily_series(reduced: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     higher ``ingest_seq``); gap rows carry the previous bucket's capacity and
     zero counts; ``station_code`` is the station-day's latest code.
     """
-    buckets = bucket_rows(reduced, tz).groupBy("station_id", "local_date", "bucket").agg(*last_in_bucket_aggs())
+    rows = bucket_rows(reduced, tz)
+    # One sort per station-day by (bucket, newest first) finds each bucket's latest row, and the
+    # gap-filling window below reuses that partitioning and order: no further exchange or sort.
+    newest = Window.partitionBy("station_id", "local_date").orderBy(
+        "bucket", F.col("snapshot_time").desc(), F.col("ingest_seq").desc()
+    )
+    marked = rows.withColumn("_prev_bucket", F.lag("bucket").over(newest))
+    latest = marked.where(F.coalesce(F.col("_prev_bucket") != F.col("bucket"), F.lit(True)))
+    buckets = latest.select(
+        "station_id", "local_date", "bucket",
+        F.struct("capacity", *COUNT_COLUMNS).alias("v"),
+        F.col("station_code").alias("code"),
+        F.struct("snapshot_time", "ingest_seq").alias("last"),
+    )
     return fill_gaps(buckets)
 
 
