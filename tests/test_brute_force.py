@@ -123,3 +123,43 @@ def test_endpoint_stream_counts_and_p95_rank(spark, sf001):
         lo = sum(1 for x in r.v if x < r.p95_ms)
         hi = sum(1 for x in r.v if x <= r.p95_ms)
         assert lo - 0.01 * r.n <= 0.95 * r.n <= hi + 0.01 * r.n
+
+
+def test_feedback_summary_matches_brute_force(spark, sf001):
+    events = duckdb.connect().sql(
+        f"SELECT received_at, client_ip, thumb, text FROM read_parquet('{sf001}/feedback_events.parquet')"
+    ).fetchall()
+    decision = _brute_force_limit(events)
+    want = defaultdict(Counter)
+    for i, ok in decision.items():
+        if not ok:
+            continue
+        t, _, thumb, text = events[i]
+        day = t.astimezone(TZ).date()
+        c = want[day]
+        c["total"] += 1
+        norm = thumb.strip().lower() if thumb is not None else None
+        c["thumbs_up" if norm == "up" else "thumbs_down" if norm == "down" else "no_thumb" if thumb is None else "other_thumb"] += 1
+        c["with_text"] += int(text is not None and text.strip() != "")
+    got = {r.local_date: r for r in R.feedback_daily_summary(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for day, c in want.items():
+        r = got[day]
+        assert (r.total, r.thumbs_up, r.thumbs_down, r.other_thumb, r.no_thumb, r.with_text) == (
+            c["total"], c["thumbs_up"], c["thumbs_down"], c["other_thumb"], c["no_thumb"], c["with_text"]
+        )
+
+
+def test_materialized_outcomes_match_history(spark, sf001):
+    from velostat.plans import history as H
+
+    outcomes = {(r.station_code, r.result): r for r in S.materialize_history(spark, sf001).collect()}
+    active = {r.station_code for r in R.active_stations(spark, sf001).collect()}
+    assert {code for code, _ in outcomes} == active
+    series = {r.station_code: r["count"] for r in H.history_yesterday(spark, sf001).groupBy("station_code").count().collect()}
+    profile = {r.station_code: r["count"] for r in H.history_average(spark, sf001).groupBy("station_code").count().collect()}
+    for code in active:
+        for result, counts in (("yesterday", series), ("average", profile)):
+            r = outcomes[(code, result)]
+            assert r.rows_written == counts.get(code, 0)
+            assert r.outcome == ("written" if r.rows_written > 0 else "no_data")
