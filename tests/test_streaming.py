@@ -98,5 +98,7 @@ def test_feedback_stream_late_rows_across_restarts(spark, sf001):
         os.symlink(p, os.path.join(landed, f"batch{i}"))
         stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
         start_feedback(stream, table, log, ckpt)
-        flush_undecided(spark, events.where(F.lit(True)) if i == len(parts) - 1 else spark.read.option("recursiveFileLookup", "true").parquet(landed), table, log)
+        # After each run, the rows landed so far that the stream has not decided go to the provisional part.
+        landed_so_far = spark.read.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
+        flush_undecided(spark, landed_so_far, table, log)
     assert_same_frames(read_feedback(spark, table), S.store_feedback(spark, sf001))
