@@ -102,3 +102,20 @@ def test_feedback_stream_late_rows_across_restarts(spark, sf001):
         landed_so_far = spark.read.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
         flush_undecided(spark, landed_so_far, table, log)
     assert_same_frames(read_feedback(spark, table), S.store_feedback(spark, sf001))
+
+
+def test_capture_monitor_resumes_with_late_documents(spark, sf001):
+    from velostat.streaming.common import latest_versions
+
+    scratch = tempfile.mkdtemp(prefix="capture-")
+    # Land the documents in doc_id order (some are late in fetch time) over three runs.
+    parts = _land_in_parts(spark, sf001, "status_docs", "doc_id", 3, os.path.join(scratch, "parts"))
+    landed = os.path.join(scratch, "landed")
+    os.makedirs(landed)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    schema = read_table(spark, sf001, "status_docs").schema
+    for i, p in enumerate(parts):
+        os.symlink(p, os.path.join(landed, f"batch{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landed)
+        SJ.start_capture_monitor(stream, out, ckpt)
+    assert_same_frames(latest_versions(spark, out, ["window_start"]), SJ.stream_capture_monitor(spark, sf001))
