@@ -119,3 +119,25 @@ def test_capture_monitor_resumes_with_late_documents(spark, sf001):
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landed)
         SJ.start_capture_monitor(stream, out, ckpt)
     assert_same_frames(latest_versions(spark, out, ["window_start"]), SJ.stream_capture_monitor(spark, sf001))
+
+
+def test_request_log_and_endpoint_streams_resume_exactly_once(spark, sf001):
+    from velostat.streaming.common import latest_versions
+
+    scratch = tempfile.mkdtemp(prefix="requests-")
+    events = read_table(spark, sf001, "request_events")
+    # Land the events in their stored order over three runs.
+    parts = _land_in_parts(spark, sf001, "request_events", F.monotonically_increasing_id(), 3, os.path.join(scratch, "parts"))
+    landed = os.path.join(scratch, "landed")
+    os.makedirs(landed)
+    table, stats = os.path.join(scratch, "table"), os.path.join(scratch, "stats")
+    for i, p in enumerate(parts):
+        os.symlink(p, os.path.join(landed, f"batch{i}"))
+        stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
+        SJ.start_request_log(stream, table, os.path.join(scratch, "ckpt-log"))
+        SJ.start_endpoint_stats(stream, stats, os.path.join(scratch, "ckpt-stats"))
+    stored = spark.read.parquet(table).select(*S.store_request_log(spark, sf001).columns)
+    assert_same_frames(stored, S.store_request_log(spark, sf001))
+    resumed = latest_versions(spark, stats, ["window_start", "route"]).select("window_start", "route", "requests", "server_errors")
+    single = SJ.stream_endpoint_stats(spark, sf001).select("window_start", "route", "requests", "server_errors")
+    assert_same_frames(resumed, single)
