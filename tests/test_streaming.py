@@ -141,3 +141,21 @@ def test_request_log_and_endpoint_streams_resume_exactly_once(spark, sf001):
     resumed = latest_versions(spark, stats, ["window_start", "route"]).select("window_start", "route", "requests", "server_errors")
     single = SJ.stream_endpoint_stats(spark, sf001).select("window_start", "route", "requests", "server_errors")
     assert_same_frames(resumed, single)
+
+
+def test_feed_state_stream_ignores_older_documents_landing_later(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="feedstate-")
+    info_parts = _land_in_parts(spark, sf001, "info_docs", F.col("fetched_at").desc(), 2, os.path.join(scratch, "info"))
+    status_parts = _land_in_parts(spark, sf001, "status_docs", F.col("fetched_at").desc(), 2, os.path.join(scratch, "status"))
+    info_landed, status_landed = os.path.join(scratch, "li"), os.path.join(scratch, "ls")
+    os.makedirs(info_landed)
+    os.makedirs(status_landed)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i in range(2):
+        # Newest documents land first; the older ones that land afterwards must change nothing.
+        os.symlink(info_parts[i], os.path.join(info_landed, f"batch{i}"))
+        os.symlink(status_parts[i], os.path.join(status_landed, f"batch{i}"))
+        info = spark.readStream.schema(read_table(spark, sf001, "info_docs").schema).option("recursiveFileLookup", "true").parquet(info_landed)
+        status = spark.readStream.schema(read_table(spark, sf001, "status_docs").schema).option("recursiveFileLookup", "true").parquet(status_landed)
+        SJ.start_feed_state(info, status, out, ckpt)
+    assert_same_frames(SJ.read_feed_state(spark, out), R.current_feed_state(spark, sf001, "9999-01-01T00:00:00Z"))
