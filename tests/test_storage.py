@@ -45,3 +45,17 @@ def test_migration_is_repeatable_and_counts_rows(spark, odd):
     assert counts.rows_skipped_unknown_station > 0
     assert not S.is_legacy_schema(read_table(spark, odd, "snapshots").columns)
     assert S.is_legacy_schema(legacy.columns)
+
+
+def test_store_day_reads_prune_partitions(spark, sf001):
+    from tests.test_plans import plan
+    from velostat.sources.store import read_days
+
+    store = os.path.join(tempfile.mkdtemp(prefix="days-"), "store")
+    S.compact_snapshots(read_table(spark, sf001, "snapshots"), store)
+    days = read_days(spark, store, "2025-02-08", "2025-02-09")
+    assert "PartitionFilters: [isnotnull(local_date" in plan(days)
+    got = {r.local_date.isoformat() for r in days.select("local_date").distinct().collect()}
+    assert got == {"2025-02-08", "2025-02-09"}
+    full = store_view(read_store(spark, store)).where("local_date between '2025-02-08' and '2025-02-09'")
+    assert_same_frames(days, full)

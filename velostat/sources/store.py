@@ -101,3 +101,17 @@ def append_partitioned(rows: DataFrame, path: str, schema: T.StructType, date_co
         .partitionBy("year", "month", date_col)
         .parquet(path)
     )
+
+
+def read_days(spark: SparkSession, path: str, first_day, last_day) -> DataFrame:
+    """Stored snapshot rows of local days ``first_day`` through ``last_day`` from the store at ``path``.
+
+    The day range is a filter on the ``local_date`` partition column, so only
+    those day folders are listed and read.
+    """
+    from velostat.functions.localtime import date_lit
+    from velostat.functions.params import as_date
+
+    first, last = as_date(first_day), as_date(last_day)
+    rows = read_store(spark, path).where((F.col("local_date") >= date_lit(first)) & (F.col("local_date") <= date_lit(last)))
+    return store_view(rows)
