@@ -236,3 +236,16 @@ def test_exact_percentiles_match_interpolated_ranks(spark, rows):
             want = vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
             assert abs(getattr(out[g], name) - want) < 1e-9
         assert out[g].n == n
+
+
+def test_top_k_over_slices_equals_full_ranking(spark):
+    from velostat.operators.topk import top_k
+
+    rnd = random.Random(3)
+    # One group holds most entities, as a busy day would; ties are broken by the entity.
+    rows = [(("busy" if i % 10 else "quiet"), f"e{i:04d}", rnd.randrange(0, 50)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, entity string, n bigint")
+    got = {(r.g, r.place): (r.entity, r.n) for r in top_k(df, ["g"], [F.col("n").desc(), F.col("entity").asc()], 7, ["entity"], spread=8).collect()}
+    for g in ("busy", "quiet"):
+        ranked = sorted(((-n, e) for gg, e, n in rows if gg == g))[:7]
+        assert [got[(g, p)] for p in range(1, 8)] == [(e, -negn) for negn, e in ranked]
