@@ -249,3 +249,19 @@ def test_top_k_over_slices_equals_full_ranking(spark):
     for g in ("busy", "quiet"):
         ranked = sorted(((-n, e) for gg, e, n in rows if gg == g))[:7]
         assert [got[(g, p)] for p in range(1, 8)] == [(e, -negn) for negn, e in ranked]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 4 * 3600)), min_size=1, max_size=80),
+       st.lists(st.integers(0, 400), min_size=0, max_size=30))
+def test_rate_limit_runs_across_hour_boundaries(spark, events, busy):
+    # Rows spread over four hours, plus a burst straddling the 01:00 boundary for key 0.
+    base = dt.datetime(2025, 2, 1, tzinfo=UTC)
+    pts = list(events) + [(0, 3600 - 200 + s) for s in busy]
+    rows = [(base + dt.timedelta(seconds=s), None if k == 0 else "ip1", None, f"{i:03d}") for i, (k, s) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "received_at timestamp, client_ip string, thumb string, text string")
+    got = {r.text: r.admitted for r in FB.rate_limit(df, partitions=4).collect()}
+    for k in (0, 1):
+        mine = sorted((s, f"{i:03d}") for i, (kk, s) in enumerate(pts) if kk == k)
+        for (s, text), ok in zip(mine, _admissions([s for s, _ in mine])):
+            assert got[text] == ok
