@@ -19,3 +19,14 @@ CASES = [
 def test_history_matches_reference(spark, data_root, job, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), d, sql)
+
+
+def test_history_for_typed_codes(spark, sf001):
+    from tests.compare import assert_same_frames
+
+    # "1" is typed without padding and resolves to "001"; "99999" resolves to nothing.
+    only = H.history_today(spark, sf001, codes=["1", "99999"])
+    full = H.history_today(spark, sf001)
+    ids = {r.station_id for r in only.select("station_id").distinct().collect()}
+    assert ids == {r.station_id for r in full.where("station_code = '001'").select("station_id").distinct().collect()}
+    assert_same_frames(only, full.where(full.station_id.isin(*ids)))
