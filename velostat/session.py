@@ -8,9 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "velostat") -> SparkSession:
-    """A local session configured the way the jobs expect: UTC session zone, AQE on, no UI."""
-    return (
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "velostat", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session configured the way the jobs expect: UTC session zone, AQE on, no UI.
+
+    ``checkpoint_dir`` is where jobs stage tables; without it they use a new private folder.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -21,33 +26,28 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without it
-    gets a fresh private folder (as in tests); a cluster session must name a
+    gets a fresh private folder (as in tests), kept as the context's checkpoint
+    folder so that later calls find it again; a cluster session must name a
     shared folder, because a machine-local one would not survive the loss of
     that machine.
     """
     sc = spark.sparkContext
-    d = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(d)
-        return d.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="velostat-")
-    sc.setCheckpointDir(d)
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if not configured and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="velostat-"))
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
