@@ -130,17 +130,24 @@ def mix_sources(
     weights: Sequence[float] = (1, 2, 3),
     max_copies: int = 3,
     seed: int = 17,
+    random_by: str | None = None,
 ) -> DataFrame:
     """Decide how often each document enters the mix.
 
     Returns one row per input row: the id, ``size`` in words, ``source_size``,
     the source's ``target`` and ``copies`` (0 to ``max_copies``), with
     ``taken`` the words that the mix takes.  Documents without words are taken
-    once and count nothing.  A null source is a source of its own.  Equal
-    inputs give equal results, whatever their partitioning.
+    once and count nothing.  A null source is a source of its own.  Chance
+    depends on ``random_by`` (the id unless given), the size and ``seed``, so
+    equal inputs give equal results, whatever their partitioning.
     """
     rows = stage(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            F.xxhash64(random_by or id_col, F.lit(seed)).alias("chance"),
+        ),
         "mixing",
     )
     sources = stage(
@@ -157,7 +164,7 @@ def mix_sources(
     doc = F.struct("id", "source_size", "target", "whole")
     certain = planned.filter("part = 0").select(doc.alias("doc"), "size", "part")
     rounded = round_parts(
-        planned.filter("part > 0").select("source", "n_docs", F.xxhash64("id", "size", F.lit(seed)).alias("key"), doc.alias("doc"), "size", "part"),
+        planned.filter("part > 0").select("source", "n_docs", F.xxhash64("chance", "size").alias("key"), doc.alias("doc"), "size", "part"),
         largest or 0,
     ).select("doc", "size", "part")
     copies = (F.col("doc.whole") + F.col("part")).cast("int")

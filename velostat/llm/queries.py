@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostat.llm.decontamination import find_leaks
 from velostat.llm.exact_dedup import exact_duplicates
+from velostat.llm.jaccard_join import similar_documents
+from velostat.llm.language import identify, train
 from velostat.llm.mixing import mix_sources
 from velostat.llm.sharding import assign_shards
 from velostat.llm.tables import read_table
+from velostat.llm.tokens import locate, read_records, write_tokens
+from velostat.llm.toxicity import score_toxicity
 from velostat.llm.url_filter import LOW_VALUE_WORDS, filter_urls, site_rule, word_rule
+from velostat.session import run_dir
 
 SHARDS = 40
 #: Verdict and site of the rules on whole sites and their sections.
@@ -51,3 +57,45 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold for held-out measurements."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; one fold of five is held out from learning."""
+    labels = read_table(spark, data_dir, "labels").filter(_fold(5) != 0)
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, then find each one through the index and report its record."""
+    docs = read_table(spark, data_dir, "documents")
+    store = run_dir(spark, "tokens")
+    write_tokens(docs, store)
+    return (
+        locate(spark, store, docs.select("doc_id"))
+        .join(read_records(spark, store), ["shard", "chunk", "record"])
+        .select("doc_id", "start", "n_tokens", "ids_crc32")
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; one fold of three is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train(docs.filter(_fold(3) != 1))
+    return identify(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edits."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "edits")
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of documents that share most of their word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from velostat.session import run_dir
 
@@ -22,3 +23,19 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def number_rows(docs: DataFrame, name: str) -> DataFrame:
+    """Add a unique long ``name`` that stays the same however often the rows are read.
+
+    It is made of the row's file and its place in the file, so decisions on
+    single rows can be joined back even if ids repeat or are null.  Rows that
+    don't come straight from Parquet files are staged first.
+    """
+    if not docs.inputFiles():
+        docs = stage(docs, "rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias(f"{name}_file"), F.col("_metadata.row_index").alias(f"{name}_index"))
+    files = placed.select(f"{name}_file").distinct()
+    files = files.withColumn(name, F.row_number().over(Window.orderBy(f"{name}_file")).cast("long"))
+    number = F.shiftleft(name, 40) + F.col(f"{name}_index")
+    return placed.join(files, f"{name}_file").select(*docs.columns, number.alias(name))
