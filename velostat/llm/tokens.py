@@ -27,7 +27,9 @@ from velostat.llm import mph
 _CHUNK_TOKENS = 1_000_000
 _BUCKET_KEYS = 1024
 #: Words whose ids a worker remembers before it starts afresh.
-_CACHE_WORDS = 300_000
+_CACHE_WORDS = 600_000
+#: Texts whose new words are encoded in one call; a call costs as much as many words.
+_TEXTS = 64
 #: Stands for a null id in the store.
 _NO_ID = -(2**63)
 
@@ -42,35 +44,31 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
-
-    def learn(self, words: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))])
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        if len(self.known) > _CACHE_WORDS:
-            self.forget()
-        if new := set(words) - self.known.keys():
-            self.learn(list(new))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[at]
-        first = np.cumsum(lengths) - lengths
-        return self.ids[np.repeat(self.starts[at] - first, lengths) + np.arange(int(lengths.sum()))]
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, new: list[bytes]) -> None:
+        """Encode the words as one text and tell them apart by the tokens' offsets."""
+        words = [w.decode() for w in new]
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        begins = np.array([begin for begin, _ in encoded.offsets], np.int64)
+        cuts = np.searchsorted(begins, ends).tolist()
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(new, [0, *cuts], cuts))
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), _TEXTS):
+            words = [t.encode().split() for t in texts[at : at + _TEXTS]]
+            if len(self.known) > _CACHE_WORDS:
+                self.known = {}
+            if new := list(set().union(*words) - self.known.keys()):
+                self.learn(new)
+            for w in words:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4")
 
 
 def _chunk_writer(tokenizer_json: str, end_id: int, width: int):
@@ -84,11 +82,11 @@ def _chunk_writer(tokenizer_json: str, end_id: int, width: int):
             return pd.DataFrame({"shard": [shard], "chunk": [chunk], "keys": [keys], "ends": [ends], "width": [width], "payload": [payload]})
 
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
+            for key, encoded in zip(batch["key"], encoder.encode(list(batch["text"]))):
                 if tokens >= _CHUNK_TOKENS and key != keys[-1]:  # records of one id stay together
                     yield full()
                     keys, parts, tokens, chunk = [], [], 0, chunk + 1
-                ids = np.append(encoder.encode(text), np.uint32(end_id))
+                ids = np.append(encoded, np.uint32(end_id))
                 keys.append(key)
                 parts.append(ids)
                 tokens += len(ids)
