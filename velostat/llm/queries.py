@@ -10,6 +10,7 @@ from velostat.llm.exact_dedup import exact_duplicates
 from velostat.llm.jaccard_join import similar_documents
 from velostat.llm.language import identify, train
 from velostat.llm.mixing import mix_sources
+from velostat.llm.repeats import remove_repeats
 from velostat.llm.sharding import assign_shards
 from velostat.llm.tables import read_table
 from velostat.llm.tokens import locate, read_records, write_tokens
@@ -99,3 +100,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of documents that share most of their word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with what removing repeated passages of 400 bytes and more leaves of it."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
