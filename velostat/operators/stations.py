@@ -34,6 +34,7 @@ def information_of(doc: DataFrame) -> DataFrame:
     return doc.select(F.inline("_entries")).select(
         "station_id", "pos", *information_fields(F.col("e")),
         F.col("e.short_name").isNull().alias("_code_absent"),
+        F.col("e.name").isNull().alias("_name_absent"),
     )
 
 
@@ -80,7 +81,7 @@ def current_feed_state(info_docs: DataFrame, status_docs: DataFrame, as_of) -> D
 def list_stations(info_docs: DataFrame, status_docs: DataFrame, as_of) -> DataFrame:
     """Every station of the current information feed with its current bikes and docks.
 
-    An absent ``short_name`` lists as ``""``; a station without a status
+    An absent ``short_name`` lists as ``""``, an absent name as NULL; a station without a status
     entry has 0 bikes and docks; an explicit null count stays NULL.
     """
     info = current_information(info_docs, as_of)
@@ -90,7 +91,7 @@ def list_stations(info_docs: DataFrame, status_docs: DataFrame, as_of) -> DataFr
     return info.join(status, "station_id", "left").select(
         "station_id",
         F.when(F.col("_code_absent"), F.lit("")).otherwise(F.col("station_code")).alias("station_code"),
-        "name", "latitude", "longitude", "capacity",
+        F.when(~F.col("_name_absent"), F.col("name")).alias("name"), "latitude", "longitude", "capacity",
         F.when(F.col("_has_status"), F.col("bikes_available")).otherwise(F.lit(0).cast("bigint")).alias("bikes_available"),
         F.when(F.col("_has_status"), F.col("docks_available")).otherwise(F.lit(0).cast("bigint")).alias("docks_available"),
     )

@@ -81,10 +81,10 @@ def parse_hourly_forecast(spark: SparkSession, data_dir: str, hours: int = 2, tz
     return _parse_hourly_forecast(read_table(spark, data_dir, "weather_docs"), hours, tz)
 
 
-def repair_wall_clock(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+def legacy_wall_times(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Every distinct legacy wall-clock time and the UTC instant it stands for."""
     legacy = read_table(spark, data_dir, "legacy_snapshots").select("Snapshot_Time").distinct()
-    return legacy.select("Snapshot_Time", wall_to_instant("Snapshot_Time", tz).alias("snapshot_time"))
+    return legacy.select(F.col("Snapshot_Time").alias("wall_time"), wall_to_instant("Snapshot_Time", tz).alias("snapshot_time"))
 
 
 def snapshots_in_days(spark: SparkSession, data_dir: str, first_day="2025-02-08", last_day="2025-03-09", tz: str = LOCAL_TZ) -> DataFrame:

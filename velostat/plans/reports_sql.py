@@ -171,6 +171,7 @@ info_e AS (
   SELECT station_id, pos,
     json_extract_string(e, '$.short_name') AS station_code,
     json_extract(e, '$.short_name') IS NULL AS code_absent,
+    json_extract(e, '$.name') IS NULL AS name_absent,
     CASE WHEN json_extract(e, '$.name') IS NULL THEN '' ELSE json_extract_string(e, '$.name') END AS name,
     TRY_CAST(json_extract_string(e, '$.lat') AS DOUBLE) AS latitude,
     TRY_CAST(json_extract_string(e, '$.lon') AS DOUBLE) AS longitude,
@@ -199,7 +200,8 @@ FROM info_rows i FULL JOIN status_rows s ON i.station_id = s.station_id
 """
 
 LIST_STATIONS_SQL = "WITH " + _current() + """
-SELECT i.station_id, CASE WHEN i.code_absent THEN '' ELSE i.station_code END AS station_code, i.name, i.latitude, i.longitude,
+SELECT i.station_id, CASE WHEN i.code_absent THEN '' ELSE i.station_code END AS station_code,
+       CASE WHEN NOT i.name_absent THEN i.name END AS name, i.latitude, i.longitude,
        i.capacity,
        CASE WHEN s.station_id IS NULL THEN 0 ELSE s.bikes_available END AS bikes_available,
        CASE WHEN s.station_id IS NULL THEN 0 ELSE s.docks_available END AS docks_available

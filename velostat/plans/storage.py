@@ -8,7 +8,9 @@ the stored table read back, so what it reports is what was written.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -164,7 +166,8 @@ def materialize(spark: SparkSession, data_dir: str, out_path: str, as_of=DEFAULT
     The series is stored partitioned by ``local_date`` and ``station_code``,
     the profile by ``as_of_date`` and ``station_code``; only the partitions
     written are replaced.  Every active station gets one outcome row per
-    result: ``written`` with the stored row count, or ``no_data``.
+    result: ``written`` with the stored row count, ``no_data``, or ``failed``
+    if the result could not be written; the other result is still stored.
     """
     info, status = read_table(spark, data_dir, "info_docs"), read_table(spark, data_dir, "status_docs")
     active = active_stations(info, status, as_of).select(F.col("station_code").alias("active_code")).distinct()
@@ -178,14 +181,19 @@ def materialize(spark: SparkSession, data_dir: str, out_path: str, as_of=DEFAULT
     profile = history_average(spark, data_dir, as_of, tz=tz).drop("station_code").join(targets, "station_id")
     profile = profile.withColumnRenamed("active_code", "station_code").withColumn("as_of_date", date_lit(d))
     outputs = {"yesterday": (series, "local_date"), "average": (profile, "as_of_date")}
-    counts = []
+    counts, failed = [], []
     for result, (rows, day_col) in outputs.items():
         path = f"{out_path}/{result}"
-        (
-            rows.repartition(day_col, "station_code").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
-            .partitionBy(day_col, "station_code").parquet(path)
-        )
+        try:
+            (
+                rows.repartition(day_col, "station_code").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+                .partitionBy(day_col, "station_code").parquet(path)
+            )
+        except Exception:
+            logging.getLogger(__name__).exception("could not write %s", path)
+            failed.append(result)
+            continue
         stored = spark.read.parquet(path)
         written = rows.select(day_col, "station_code").distinct()
         counts.append(
@@ -193,16 +201,18 @@ def materialize(spark: SparkSession, data_dir: str, out_path: str, as_of=DEFAULT
             .groupBy("station_code").agg(F.count("*").alias("rows_written")).withColumn("result", F.lit(result))
         )
     results = spark.createDataFrame([(r,) for r in outputs], "result string")
+    nothing = spark.createDataFrame([], "station_code string, rows_written long, result string")
     per_station = active.withColumnRenamed("active_code", "station_code").crossJoin(F.broadcast(results))
-    outcomes = per_station.join(counts[0].unionByName(counts[1]), ["station_code", "result"], "left").select(
+    outcomes = per_station.join(reduce(DataFrame.unionByName, counts, nothing), ["station_code", "result"], "left").select(
         "station_code", "result",
-        F.when(F.coalesce("rows_written", F.lit(0)) > 0, "written").otherwise("no_data").alias("outcome"),
+        F.when(F.col("result").isin(failed), "failed")
+        .when(F.coalesce("rows_written", F.lit(0)) > 0, "written").otherwise("no_data").alias("outcome"),
         F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
     )
     summary = outcomes.groupBy("result").agg(
         F.count_if(F.col("outcome") == "written").alias("stations_written"),
         F.count_if(F.col("outcome") == "no_data").alias("stations_without_data"),
-        F.lit(0).cast("bigint").alias("stations_failed"),
+        F.count_if(F.col("outcome") == "failed").alias("stations_failed"),
     )
     return MaterializeResult(outcomes, summary)
 

@@ -148,11 +148,13 @@ def archive_minute(path: Column, tz: str = LOCAL_TZ) -> Column:
 def read_status_archive(status_docs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Readings of the per-minute archive, timed by the local minute in each file's path.
 
-    One row per (minute_time, station_id); when two files name the same
-    minute the one landed later (higher ``doc_id``) wins.
+    One row per (minute_time, station_id); when two usable files name the same
+    minute the one landed later (higher ``doc_id``) replaces the other whole.
     """
     docs = status_docs.withColumn("minute_time", archive_minute(F.col("path"), tz)).where(F.col("minute_time").isNotNull())
-    rows = explode_entries(with_entries(docs), ["doc_id", "minute_time"])
+    files = with_entries(docs)
+    last = files.groupBy("minute_time").agg(F.max("doc_id").alias("doc_id"))
+    rows = explode_entries(files.join(last, ["minute_time", "doc_id"], "left_semi"), ["doc_id", "minute_time"])
     values = rows.select("minute_time", "station_id", "doc_id", "pos", *status_fields(F.col("e")))
     best = values.groupBy("minute_time", "station_id").agg(
         F.max_by(F.struct(*STATUS_VALUE_COLUMNS), F.struct("doc_id", "pos")).alias("r")

@@ -65,7 +65,7 @@ _ARCHIVE = (
     )
     + """, archive AS (
   SELECT minute_time, station_id, """ + _status_fields() + """
-  FROM last_entries
+  FROM (SELECT * FROM last_entries QUALIFY doc_id = max(doc_id) OVER (PARTITION BY minute_time))
   QUALIFY row_number() OVER (PARTITION BY minute_time, station_id ORDER BY doc_id DESC) = 1
 )"""
 )

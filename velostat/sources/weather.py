@@ -51,8 +51,8 @@ def parse_hourly_forecast(weather_docs: DataFrame, hours: int = 2, tz: str = LOC
     docs = docs.withColumn("_times", times).where(F.col("_times").isNotNull())
     rows = docs.select(
         "doc_id", "_v", "_times",
-        F.explode(F.sequence(F.lit(1), F.least(F.lit(hours), F.size("_times")))).alias("position"),
-    ).where((F.col("position") >= 1) & (F.col("position") <= F.size("_times")))
+        F.explode(F.transform(F.slice("_times", 1, max(0, hours)), lambda _, i: i + 1)).alias("position"),
+    )
     values = []
     for name in WEATHER_VARIABLES:
         arr = F.try_variant_get(F.col("_v"), f"$.hourly.{name}", "array<double>")

@@ -13,10 +13,10 @@ from velostat.schemas import TABLES
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` landed as Parquet in ``folder`` (``name.parquet`` files or a ``name.parquet/`` folder), as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def stream_files(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
