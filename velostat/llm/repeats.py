@@ -112,17 +112,36 @@ def _cut(length: int):
 
 
 def _compare(length: int):
-    """Which windows of the strings on one k-mer occur twice or more."""
+    """Which windows of the strings on one k-mer occur twice or more; takes strings sorted by k-mer."""
 
     def compare(strings: pd.DataFrame) -> pd.DataFrame:
-        prints = [window_prints(s, length, a) for s, a in zip(strings["string"], strings["anchor"])]
-        _, which = np.unique(np.concatenate(prints), return_inverse=True)
-        sizes = [len(p) for p in prints]
-        repeated = (np.bincount(which, np.repeat(strings["copies"].to_numpy(), sizes)) > 1)[which]
-        flags = [np.packbits(f).tobytes() if f.any() else None for f in np.split(repeated, np.cumsum(sizes)[:-1])]
-        return pd.DataFrame({"kmer": strings["kmer"], "name": strings["name"], "flags": flags}).dropna()
+        data, kmers = b"".join(strings["string"]), strings["kmer"].to_numpy().view(np.uint64)
+        sizes = strings["string"].map(len).to_numpy()
+        windows = sizes - length + 1
+        first = np.cumsum(windows) - windows
+        place = np.arange(int(windows.sum())) - np.repeat(first, windows)
+        starts = np.repeat(np.cumsum(sizes) - sizes, windows) + place
+        _, sums, down = _sums(data)
+        offset = (np.repeat(strings["anchor"].to_numpy(), windows) - place).astype(np.uint64)
+        prints = mix((sums[starts + length - 7] - sums[starts]) * down[starts] + offset * _STEP) + np.repeat(mix(kmers), windows)
+        _, which = np.unique(prints, return_inverse=True)
+        repeated = (np.bincount(which, np.repeat(strings["copies"].to_numpy(), windows)) > 1)[which]
+        some = np.flatnonzero(np.logical_or.reduceat(repeated, first))
+        flags = [np.packbits(repeated[first[i] : first[i] + windows[i]]).tobytes() for i in some]
+        return strings.iloc[some][["kmer", "name"]].assign(flags=flags)
+
+    def by_kmer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            whole = (batch["kmer"] != batch["kmer"].iloc[-1]).to_numpy()  # the last k-mer may go on
+            held = batch[~whole]
+            if whole.any():
+                yield compare(batch[whole])
+        if held is not None and len(held):
+            yield compare(held)
 
-    return compare
+    return by_kmer
 
 
 def _print_windows(length: int):
@@ -192,7 +211,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     strings = rows.select("row", "text").join(spans, "row").select("text", "spans")
     strings = stage(strings.mapInPandas(_cut(length), "kmer long, name long, copies long, anchor int, string binary"), "repeats-strings")
     crowded = F.broadcast(mixed.filter(F.col("strings") > _TASK_STRINGS).select("kmer"))  # each stands for so many rows
-    flags = strings.join(crowded, "kmer", "left_anti").groupBy("kmer").applyInPandas(_compare(length), "kmer long, name long, flags binary")
+    shared = strings.join(crowded, "kmer", "left_anti").repartition("kmer").sortWithinPartitions("kmer")
+    flags = shared.mapInPandas(_compare(length), "kmer long, name long, flags binary")
     if crowded.first():
         prints = strings.join(crowded, "kmer", "left_semi").mapInPandas(_print_windows(length), "kmer long, name long, copies long, place int, print long")
         prints = stage(prints, "repeats-prints")
