@@ -15,9 +15,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +31,8 @@ _CHUNK_TOKENS = 1_000_000
 _BUCKET_KEYS = 1024
 #: Words whose ids a worker remembers before it starts afresh.
 _CACHE_WORDS = 600_000
-#: Texts whose new words are encoded in one call; a call costs as much as many words.
-_TEXTS = 64
+#: Characters of text whose words are looked up together.
+_TURN = 4_000_000
 #: Stands for a null id in the store.
 _NO_ID = -(2**63)
 
@@ -38,7 +41,7 @@ _INDEX = "bucket long, levels array<binary>, sizes array<int>, prints binary, pl
 
 
 class WordEncoder:
-    """Encodes whole texts by looking up each word between ASCII white space.
+    """Encodes whole texts by looking up each distinct word between ASCII white space once.
 
     Right for tokenizers that never join text across white space and drop it.
     """
@@ -48,32 +51,54 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
-    def learn(self, new: list[bytes]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode the words as one text and tell them apart by the tokens' offsets."""
-        words = [w.decode() for w in new]
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ends = np.cumsum([len(w) + 1 for w in words])
         begins = np.array([begin for begin, _ in encoded.offsets], np.int64)
         cuts = np.searchsorted(begins, ends).tolist()
         ids = np.array(encoded.ids, "<u4").tobytes()
-        self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(new, [0, *cuts], cuts))
+        self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(words, [0, *cuts], cuts))
+
+    def encode_some(self, texts: list[str]) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        if len(self.known) > _CACHE_WORDS:
+            self.known = {}
+        if new := [w for w in distinct if w not in self.known]:
+            self.learn(new)
+        found = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = (np.cumsum(sizes) - sizes)[which]
+        counts = sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for at in range(0, len(texts), _TEXTS):
-            words = [t.encode().split() for t in texts[at : at + _TEXTS]]
-            if len(self.known) > _CACHE_WORDS:
-                self.known = {}
-            if new := list(set().union(*words) - self.known.keys()):
-                self.learn(new)
-            for w in words:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4")
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size > _TURN:
+                yield from self.encode_some(some)
+                some, size = [], 0
+        if some:
+            yield from self.encode_some(some)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """A worker's encoder, which keeps the words it knows from one task to the next."""
+    return WordEncoder(tokenizer_json)
 
 
 def _chunk_writer(tokenizer_json: str, end_id: int, width: int):
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard, chunk = WordEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, chunk = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         keys, parts, tokens = [], [], 0
 
         def full() -> pd.DataFrame:
