@@ -19,8 +19,10 @@ from velostat.functions.localtime import MICROS_PER_MINUTE, local_date
 from velostat.operators import features as FT
 from velostat.operators.asof import nearest_within
 from velostat.operators.forecast import HORIZONS, STATUS_CODES, occupancy_to_bikes, postprocess_forecast, stand_in_models
+from velostat.operators.quantiles import exact_percentiles
 from velostat.operators.requests import validate_forecast_requests as _validate
 from velostat.operators.snapshots import reduce_snapshots
+from velostat.session import run_dir
 from velostat.sources.tables import read_table
 from velostat.sources.weather import parse_current_weather as _parse_current_weather
 
@@ -208,6 +210,25 @@ def forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ForecastInputs(spark, data_dir).status_frame.select("request_id", "status_code", F.col("forecast_status").alias("status"))
 
 
+def forecast_request_latency_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response time of all forecast calls per forecast status: count, mean and exact percentiles.
+
+    Calls whose request got no forecast count as ``NO_FORECAST``.  The labelled
+    calls are written once, since finding exact percentiles reads them twice.
+    """
+    status = forecast_status(spark, data_dir).select("request_id", "status")
+    took = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1000.0
+    calls = read_table(spark, data_dir, "forecast_calls").select("request_id", took.alias("response_time_ms"))
+    path = run_dir(spark, "forecast_call_latency")
+    calls.join(status, "request_id", "left").select(
+        F.coalesce("status", F.lit("NO_FORECAST")).alias("status"), "response_time_ms"
+    ).write.parquet(path)
+    rows = spark.read.parquet(path)
+    percentiles = exact_percentiles(rows, ["status"], "response_time_ms", [0.5, 0.95, 0.99], ["p50_ms", "p95_ms", "p99_ms"])
+    means = rows.groupBy("status").agg(F.avg("response_time_ms").alias("avg_ms"))
+    return percentiles.join(means, "status").select("status", "n", "avg_ms", "p50_ms", "p95_ms", "p99_ms")
+
+
 def postprocess(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
     """Per-horizon predicted occupancy and bikes for every request with status SUCCESS."""
     frame = ForecastInputs(spark, data_dir).success

@@ -214,6 +214,17 @@ FROM statuses
 """
 
 
+FORECAST_REQUEST_LATENCY_BY_STATUS_SQL = _STATUS + """,
+calls AS (
+  SELECT coalesce(s.status, 'NO_FORECAST') AS status, (epoch_us(c.ended_at) - epoch_us(c.started_at)) / 1000.0 AS ms
+  FROM forecast_calls c LEFT JOIN statuses s ON s.request_id = c.request_id
+)
+SELECT status, count(*) AS n, avg(ms) AS avg_ms, quantile_cont(ms, 0.5) AS p50_ms, quantile_cont(ms, 0.95) AS p95_ms,
+       quantile_cont(ms, 0.99) AS p99_ms
+FROM calls GROUP BY status
+"""
+
+
 def _bikes(occ: str) -> str:
     x = f"round_even(({occ}) * capacity, 0)"
     return f"CASE WHEN ({occ}) IS NULL THEN NULL ELSE CAST(least(greatest({x}, 0), capacity) AS BIGINT) END"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from velostat import LOCAL_TZ
 from velostat.functions.localtime import date_lit, instant, local_date
 from velostat.functions.params import DEFAULT_AS_OF, day_range_bounds, local_day
+from velostat.operators.anomalies import availability_anomalies
 from velostat.operators.series import COUNT_COLUMNS, SERIES_COLUMNS, daily_series, time_of_day_profile
 from velostat.operators.snapshots import in_local_days, reduce_snapshots
 from velostat.operators.stations import resolve_station_codes
@@ -93,6 +94,13 @@ def history_average(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, day
     return _only_codes(spark, data_dir, profile, codes, as_of)
 
 
+def station_availability_anomalies(
+    spark: SparkSession, data_dir: str, days: int = 30, threshold: float = 3.0, min_buckets: int = 6, tz: str = LOCAL_TZ
+) -> DataFrame:
+    """Every station-day, marked where its series departs from the station's profile of the ``days`` days before."""
+    return availability_anomalies(reduce_snapshots(_snapshots(spark, data_dir, PROFILE_INPUT)), days, threshold, min_buckets, tz)
+
+
 def station_empty_full_buckets(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Per station and local day: observed buckets, and those empty of bikes or without free docks."""
     series = daily_series_all_days(spark, data_dir, tz).where(~F.col("is_gap"))

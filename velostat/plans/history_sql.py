@@ -98,6 +98,29 @@ FROM tagged t JOIN codes c USING (station_id)
 GROUP BY t.station_id, c.station_code, t.time_of_day
 """
 
+STATION_AVAILABILITY_ANOMALIES_SQL = "WITH " + _REDUCED + f""",
+obs AS (
+  SELECT station_id, station_code, snapshot_time, ingest_seq, bikes_available AS b, CAST(lt AS DATE) AS d,
+         epoch_us(snapshot_time) // 600000000 AS bucket, hour(lt) * 6 + minute(lt) // 10 AS slot, isodow(lt) >= 6 AS weekend
+  FROM (SELECT *, timezone('{TZ}', snapshot_time) AS lt FROM reduced)
+), latest AS (
+  SELECT * FROM obs QUALIFY row_number() OVER (PARTITION BY station_id, d, bucket ORDER BY snapshot_time DESC, ingest_seq DESC) = 1
+), compared AS (
+  SELECT l.station_id, l.d, l.bucket, any_value(l.b) AS b, avg(o.b) AS mean, stddev_samp(o.b) AS sd
+  FROM latest l LEFT JOIN obs o
+    ON o.station_id = l.station_id AND o.slot = l.slot AND o.weekend = l.weekend AND o.d BETWEEN l.d - 30 AND l.d - 1
+  GROUP BY l.station_id, l.d, l.bucket
+), deviations AS (
+  SELECT station_id, d, CASE WHEN sd > 0 THEN abs(b - mean) / sd END AS deviation FROM compared
+), codes AS (
+  SELECT station_id, d, arg_max(station_code, struct_pack(t := snapshot_time, s := ingest_seq)) AS station_code FROM obs GROUP BY ALL
+)
+SELECT station_id, station_code, d AS local_date, count(deviation) AS buckets_compared,
+       count(*) FILTER (WHERE deviation > 3 + 1e-9) AS buckets_beyond, max(deviation) AS max_deviation,
+       count(*) FILTER (WHERE deviation > 3 + 1e-9) >= 6 AS is_anomaly
+FROM deviations JOIN codes USING (station_id, d) GROUP BY station_id, station_code, d
+"""
+
 STATION_EMPTY_FULL_BUCKETS_SQL = (
     "WITH " + _REDUCED + "," + _SERIES_FROM.format(tz=TZ, source="reduced")
     + """

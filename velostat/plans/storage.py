@@ -20,11 +20,12 @@ from velostat.functions.localtime import date_lit, local_date, wall_to_instant
 from velostat.functions.params import DEFAULT_AS_OF, local_day
 from velostat.operators import feedback as FB
 from velostat.operators import logs as LG
+from velostat.operators.activity import hourly_flow_rates
 from velostat.operators.ingest import build_snapshots, stored_snapshots, upsert_snapshots
 from velostat.operators.snapshots import reduce_snapshots
 from velostat.operators.stations import active_stations, code_index, current_information, resolve_codes
 from velostat.plans.history import history_average, history_yesterday
-from velostat.schemas import FEEDBACK_LOG, REQUEST_LOG
+from velostat.schemas import FEEDBACK_LOG, REQUEST_LOG, STATION_ACTIVITY
 from velostat.session import run_dir
 from velostat.sources.store import append_partitioned, read_store, store_view, write_days
 from velostat.sources.tables import read_table, table_path
@@ -119,6 +120,14 @@ def migrate_legacy_snapshots(spark: SparkSession, data_dir: str, out_path: str |
     return migrate_legacy(legacy, read_table(spark, data_dir, "info_docs"), out, tz).table
 
 
+def refresh_station_activity(spark: SparkSession, data_dir: str, out_path: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
+    """Recompute the flow rates that forecasts read from the stored snapshots; writes a new table and returns it."""
+    path = out_path or f"{run_dir(spark, 'station_activity')}/station_activity.parquet"
+    readings = read_table(spark, data_dir, "snapshots").select("ingest_seq", "snapshot_time", "station_code", "bikes_available")
+    hourly_flow_rates(reduce_snapshots(readings), tz).write.parquet(path)
+    return spark.read.schema(STATION_ACTIVITY).parquet(path)
+
+
 def store_request_log(spark: SparkSession, data_dir: str, table: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
     """Append enriched request-log rows to a table partitioned by local day; returns the table."""
     path = table or run_dir(spark, "request_log")

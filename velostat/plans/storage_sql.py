@@ -1,7 +1,26 @@
-"""Reference SQL (DuckDB dialect) for the feed ingest merge, used to test it."""
+"""Reference SQL (DuckDB dialect) for the feed ingest merge and the flow rates, used to test them."""
 
 from velostat.sources.feeds_sql import _ENTRIES, _count, _status_fields
 
+REFRESH_STATION_ACTIVITY_SQL = """
+WITH reduced AS (
+  SELECT * FROM snapshots
+  QUALIFY row_number() OVER (PARTITION BY snapshot_time, station_code ORDER BY ingest_seq DESC) = 1
+), changes AS (
+  SELECT station_code, epoch_us(snapshot_time) // 3600000000 AS h,
+         bikes_available - lag(bikes_available) OVER (
+           PARTITION BY station_code, epoch_us(snapshot_time) // 3600000000 ORDER BY snapshot_time) AS change
+  FROM reduced WHERE bikes_available IS NOT NULL
+), hours AS (
+  SELECT station_code, timezone('America/Mexico_City', make_timestamptz(h * 3600000000)) AS lt,
+         sum(change) AS net, sum(abs(change)) AS turnover
+  FROM changes GROUP BY station_code, h HAVING count(*) >= 2
+)
+SELECT station_code, CAST(isodow(lt) - 1 AS INTEGER) AS weekday, CAST(hour(lt) AS INTEGER) AS hour,
+       CAST(sum(net) AS DOUBLE) / count(*) AS station_netflow_rate, CAST(sum(turnover) AS DOUBLE) / count(*) AS station_turnover_rate
+FROM hours GROUP BY station_code, isodow(lt), hour(lt)
+"""
+
 _INFO_FIELDS = """
   json_extract_string(e, '$.short_name') AS station_code,
   CASE WHEN json_extract(e, '$.name') IS NULL THEN '' ELSE json_extract_string(e, '$.name') END AS name,

@@ -50,6 +50,7 @@ WEATHER_DOCS = _struct(
     ("http_status", _L), ("body", _S),
 )
 FORECAST_REQUESTS = _struct(("request_id", _L), ("received_at", _TS), ("station_code", _S), ("body", _S))
+FORECAST_CALLS = _struct(("started_at", _TS), ("ended_at", _TS), ("request_id", _L), ("status_code", _L))
 REQUEST_EVENTS = _struct(
     ("started_at", _TS), ("ended_at", _TS), ("method", _S), ("path", _S), ("status_code", _L),
     ("client_ip", _S), ("user_agent", _S),
@@ -75,6 +76,7 @@ TABLES = {
     "holidays": HOLIDAYS,
     "weather_docs": WEATHER_DOCS,
     "forecast_requests": FORECAST_REQUESTS,
+    "forecast_calls": FORECAST_CALLS,
     "request_events": REQUEST_EVENTS,
     "feedback_events": FEEDBACK_EVENTS,
 }
