@@ -69,6 +69,7 @@ WEATHER_FIELDS = ["temperature_2m", "rain", "surface_pressure", "cloud_cover", "
 TABLES = {
     "info_docs": INFO_DOCS,
     "status_docs": STATUS_DOCS,
+    "status_span_docs": STATUS_DOCS,
     "snapshots": SNAPSHOTS,
     "legacy_snapshots": LEGACY_SNAPSHOTS,
     "station_features": STATION_FEATURES,
