@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from velostat.llm import mph
+from velostat.llm import language, mph
 from velostat.llm.decontamination import CHARS_PER_EDIT, find_leaks, plain
 from velostat.llm.jaccard_join import similar_documents, tree_links
 from velostat.llm.language import identify, train
@@ -181,6 +181,14 @@ def test_languages_on_held_out_documents(spark):
     assert {r.lang_pred for r in identify(docs, train(docs.filter(F.lit(False)))).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda sets, langs: seen.append((len(sets), sorted(langs))))
+    rows = [("the same text", "xa")] * 3000 + [("the same text", "xb"), ("other words", "xb"), ("more of them", "xa")]
+    train(spark.createDataFrame(rows, "text string, lang string"), max_texts=100)
+    assert seen == [(4, ["xa", "xa", "xb", "xb"])]
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     assert similar_documents(none).count() == find_leaks(none, spark.createDataFrame([], "item_id long, text string")).count() == 0

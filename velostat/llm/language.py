@@ -96,17 +96,19 @@ def _scorer(model: Model):
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = 4000) -> Model | None:
-    """Fit on about ``max_texts`` rows with a language, shared evenly by the languages; None without any.
+    """Fit on about ``max_texts`` different texts with a language, shared evenly by the languages; None without any.
 
-    Only the packed n-gram sets of these rows (1 KB each) reach the driver.
+    Only the packed n-gram sets of these texts (1 KB each) reach the driver,
+    one for all copies of a text, however often it occurs.
     """
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = dict(rows.groupBy("lang").count().collect())
+    counts = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, max_texts / len(counts) / n)])
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.filter(chance < share[F.col("lang")]).mapInPandas(_pack, "lang string, bits binary").toPandas()
+    # All copies of a text have the same chance, so only the drawn ones need to be brought together.
+    sample = rows.filter(chance < share[F.col("lang")]).distinct().mapInPandas(_pack, "lang string, bits binary").toPandas()
     if sample.empty:
         return None
     sample = sample.sort_values(["lang", "bits"])
