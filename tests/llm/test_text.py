@@ -148,6 +148,20 @@ def test_leaks_match_plain_edit_distance(spark):
     assert got == want and 20 < len(want) < 120
 
 
+def test_leaks_of_every_item_are_found(spark):
+    big = 2**60 + 1
+    first, second = "where does the old river meet the northern sea", "how many apples are left in the wooden basket"
+    items = [(1, first), (1, second), (1, second.upper()), (None, "who painted the ceiling of the great hall"), (big, "red fox"), (3, "C++"), (4, "北京在哪里"), (6, "कम"), (5, " \n")]
+    docs = [
+        (1, f"so {first}, they asked"), (2, f"{second} and {first}"), (3, "Who painted  the ceiling of the great hall?"), (4, "a bored foxes' red fox"), (5, "hundred fox"),
+        (6, "red foxes"), (7, "red fax"), (8, "I like c++."), (9, "请问北京在哪里呢"), (11, "कमी"), (12, "कम है"), (10, "(Red\nfox) who painted the ceiling of the great hall"), (None, "red fox"),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = [(1, 1), (2, 1), (2, 1), (3, None), (4, big), (8, 3), (9, 4), (10, None), (10, big), (12, 6), (None, big)]
+    assert sorted(((r.doc_id, r.item_id) for r in found), key=str) == sorted(want, key=str)
+    assert {r.edits for r in found} == {0}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     insults = ["zorgface", "blunthead", "grubsnout"]
