@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostat.llm.conversation_trie import conversation_trie
 from velostat.llm.decontamination import find_leaks
 from velostat.llm.exact_dedup import exact_duplicates
 from velostat.llm.jaccard_join import similar_documents
 from velostat.llm.language import identify, train
 from velostat.llm.mixing import mix_sources
+from velostat.llm.packing import pack_documents
+from velostat.llm.periodic_runs import collapse_runs
 from velostat.llm.repeats import remove_repeats
 from velostat.llm.sharding import assign_shards
 from velostat.llm.tables import read_table
@@ -105,3 +112,64 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with what removing repeated passages of 400 bytes and more leaves of it."""
     return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    runs = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    found = collapse_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(runs, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One SHA-256 for each node over its lists of ids, which arrive in order."""
+    key, digest = None, hashlib.sha256()
+    for batch in batches:
+        rows = []
+        for *node, ids in batch[["depth", "print_a", "print_b", "ids"]].itertuples(index=False):
+            if node != key:
+                if key:
+                    rows.append((*key, digest.hexdigest()))
+                key, digest = node, hashlib.sha256()
+            else:
+                digest.update(b",")
+            digest.update(ids.encode())
+        yield pd.DataFrame(rows, columns=["depth", "print_a", "print_b", "ends_sha256"])
+    if key:
+        yield pd.DataFrame([(*key, digest.hexdigest())], columns=["depth", "print_a", "print_b", "ends_sha256"])
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of a conversation, who begins and ends with it, and the words saved by keeping it once."""
+    nodes, ends = conversation_trie(turns, conversations)
+    key = ["depth", "print_a", "print_b"]
+    # Ids are joined to short lists where they lie, so even a node where a third of all conversations end is a small stream.
+    lists = ends.groupBy(*key, F.shiftright("conv_id", 9).alias("range")).agg(F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))
+    digests = lists.repartition(*key).sortWithinPartitions(*key, "range").mapInPandas(_digest, "depth long, print_a long, print_b long, ends_sha256 string")
+    return nodes.join(digests, key, "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of a document in the packed training sequences, with a checksum of its token ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
