@@ -63,13 +63,13 @@ def curve_keys(texts: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(((points + 1) / 2 * ((1 << _BITS) - 1)).astype(np.int64), _BITS)
 
 
-def _encode(tokenizer_json: str, end_id: int):
+def _encode(tokenizer_json: str, end_id: int, width: int):
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, task, done = byte_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), _TURN):
                 some = batch.iloc[at : at + _TURN]
-                texts = [np.array([*encoder.encode(t, allowed_special="all"), end_id], "<u4") for t in some["text"]]
+                texts = [np.array([*encoder.encode(t, allowed_special="all"), end_id], f"<u{width}") for t in some["text"]]
                 ties = (task << 40) + done + np.arange(len(texts))
                 done += len(texts)
                 yield pd.DataFrame(
@@ -119,14 +119,14 @@ def sequences(documents: Iterable[Piece], length: int) -> Iterator[list[Piece]]:
             yield from _fill(held, [1 << n for n in range(left.bit_length() - 1, -1, -1) if left >> n & 1])
 
 
-def _pack(length: int):
+def _pack(length: int, width: int):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        documents = ((r.id, 0, np.frombuffer(r.ids, "<u4"), r.tokens) for batch in batches for r in batch.itertuples())
+        documents = ((r.id, 0, np.frombuffer(r.ids, f"<u{width}"), r.tokens) for batch in batches for r in batch.itertuples())
         rows, size = [], 0
         for n, held in enumerate(sequences(documents, length), TaskContext.get().partitionId() << 40):
             offset = 0
             for doc, start, ids, total in held:
-                rows.append((doc, start, len(ids), ids.tobytes(), total, n, offset))
+                rows.append((doc, start, len(ids), ids.astype("<u4").tobytes(), total, n, offset))
                 offset += len(ids)
             size += offset
             if size > 4_000_000:
@@ -161,6 +161,7 @@ def pack_documents(
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         tokenizer_json = f.read()
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    encoded = stage(rows.mapInPandas(_encode(tokenizer_json, end_id), _ENCODED), "packing-encoded")
+    width = 2 if max(end_id, byte_encoder(tokenizer_json).max_token_value) < 1 << 16 else 4  # bytes of a stored id
+    encoded = stage(rows.mapInPandas(_encode(tokenizer_json, end_id, width), _ENCODED), "packing-encoded")
     along = encoded.repartitionByRange("curve", "tie").sortWithinPartitions("curve", "tie")
-    return along.select("id", "ids", "tokens").mapInPandas(_pack(length), _PIECES).withColumnRenamed("id", id_col)
+    return along.select("id", "ids", "tokens").mapInPandas(_pack(length, width), _PIECES).withColumnRenamed("id", id_col)
