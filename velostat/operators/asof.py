@@ -5,13 +5,14 @@ Spark has no as-of join.  Two shapes occur here:
 * **nearest within a tolerance** (a lag of a forecast request): time is cut
   into bins twice the tolerance wide, so each target needs at most two bins;
   an equi-join on ``(key, bin)`` plus a range filter finds the candidates and
-  ``min_by`` picks the closest.  The join never pairs a target with rows
-  outside its own two bins, so the work grows linearly with the data.
-* **latest at or before** (the feed document current at a time): left rows
-  and right rows are unioned and ordered inside hour buckets, and a window
-  carries the latest right row forward.  A bucket that has no right row yet
-  takes it from a small per-bucket summary (one row per hour), so no task
-  ever sees more than one hour of rows and no global sort is needed.
+  ``min_by`` picks the closest.  Rows in bins that no target needs are dropped
+  first, and everything that touches the rows is dealt by ``(key, bin)``, so
+  they are shuffled once.
+* **latest at or before** (the feed document current at a time): the versions
+  of each hour become one short list that starts with the version carried over
+  from before.  Each left row meets exactly one list, so it is joined once and
+  never sorted, and the lists are copied a few times so that an hour with most
+  of the left rows still spreads over several tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.localtime import MICROS_PER_HOUR, MICROS_PER_SECOND
+from velostat.session import staged
+
+#: Copies of each hour's versions, and so tasks that can share a busy hour.
+HOUR_COPIES = 8
 
 
 def nearest_within(
@@ -31,12 +36,14 @@ def nearest_within(
     tolerance_seconds: int,
     target_id: list[str],
     row_fields: list[str],
+    arrival: str | None = None,
 ) -> DataFrame:
     """For each target, the row of the same ``key`` closest in time within the tolerance.
 
     Both ends are included; ties go to the earlier row.  Targets without a
     match keep ``matched = false`` and NULL fields.  ``target_id`` must
-    identify a target row.  Returns ``target_id`` columns, ``matched`` and
+    identify a target row.  With ``arrival``, rows of one key and time are
+    versions of each other and the one that arrived last counts.  Returns ``target_id`` columns, ``matched`` and
     ``row_fields`` (the row's time is included when listed).
     """
     width = 2 * tolerance_seconds * MICROS_PER_SECOND
@@ -49,8 +56,11 @@ def nearest_within(
     r_us = F.unix_micros(F.col(row_time))
     binned_rows = rows.select(
         F.col(key).alias("_k"), F.floor(r_us / width).alias("_bin"), r_us.alias("_r"),
-        *[F.col(f).alias(f"_f_{f}") for f in row_fields],
-    )
+        *[F.col(f).alias(f"_f_{f}") for f in row_fields], *([F.col(arrival).alias("_arrival")] if arrival else []),
+    ).join(binned_targets.select("_k", "_bin").distinct(), ["_k", "_bin"], "left_semi")
+    if arrival:
+        versions = Window.partitionBy("_k", "_bin", "_r").orderBy(F.col("_arrival").desc())
+        binned_rows = binned_rows.withColumn("_nth", F.row_number().over(versions)).where("_nth = 1").drop("_nth", "_arrival")
     near = (F.col("_r").isNotNull()) & (F.abs(F.col("_r") - F.col("_t")) <= tol)
     # One long orders candidates by distance, then the earlier of two equally distant rows.
     rank = F.abs(F.col("_r") - F.col("_t")) * 2 + (F.col("_r") > F.col("_t")).cast("bigint")
@@ -80,33 +90,24 @@ def latest_at_or_before(
     ascending; the last one wins).  Right rows at exactly the left time count.
     Left rows keep all their columns; ``out`` is NULL when no right row precedes.
     """
-    rt = F.unix_micros(F.col(right_time))
-    r = right.select(
-        rt.alias("_t"), F.lit(0).alias("_side"),
-        F.struct(*[F.col(c) for c in right_order]).alias("_ord"),
-        F.col(right_value).alias("_v"),
-    )
-    lt = F.unix_micros(F.col(left_time))
-    l = left.select(
-        lt.alias("_t"), F.lit(1).alias("_side"),
-        F.lit(None).cast(r.schema["_ord"].dataType).alias("_ord"),
-        F.lit(None).cast(r.schema["_v"].dataType).alias("_v"),
-        F.struct(*left.columns).alias("_left"),
-    )
-    both = r.withColumn("_left", F.lit(None).cast(l.schema["_left"].dataType)).unionByName(l)
-    both = both.withColumn("_hour", F.floor(F.col("_t") / MICROS_PER_HOUR))
-    within = Window.partitionBy("_hour").orderBy("_t", "_side", "_ord").rowsBetween(Window.unboundedPreceding, 0)
-    carried = both.withColumn("_cur", F.last("_v", ignorenulls=True).over(within)).where(F.col("_side") == 1)
-    # Latest right value of each hour; an hour without one takes the closest earlier hour's.
-    per_hour = (
-        r.groupBy(F.floor(F.col("_t") / MICROS_PER_HOUR).alias("_hour"))
-        .agg(F.max_by("_v", F.struct("_t", "_ord")).alias("_last"))
-    )
-    left_hours = l.select(F.floor(F.col("_t") / MICROS_PER_HOUR).alias("_hour")).distinct()
-    hours = left_hours.unionByName(per_hour.select("_hour")).distinct().join(per_hour, "_hour", "left")
-    # One row per hour of the span: a single small window is enough.
-    upto = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carry = hours.select("_hour", F.last("_last", ignorenulls=True).over(upto).alias("_carry"))
-    return carried.join(carry, "_hour", "left").select(
-        "_left.*", F.coalesce(F.col("_cur"), F.col("_carry")).alias(out)
+    version = F.struct(F.unix_micros(F.col(right_time)).alias("t"), *[F.col(c).alias(f"o{n}") for n, c in enumerate(right_order)], F.col(right_value).alias("v"))
+    hour = F.floor(F.unix_micros(F.col(right_time)) / MICROS_PER_HOUR)
+    # One row per hour with versions; an hour holds as many as the source publishes in it.
+    hours = staged(right.groupBy(hour.alias("_hour")).agg(F.sort_array(F.collect_list(version)).alias("_versions")), "as-of-hours")
+    last = F.element_at("_versions", -1)
+    in_order = Window.orderBy("_hour")
+    spans = hours.select("*", F.lag(last).over(in_order).alias("_before"), F.lead("_hour").over(in_order).alias("_next"))
+    own = spans.select("_hour", F.concat(F.filter(F.array("_before"), lambda x: x.isNotNull()), "_versions").alias("_versions"))
+    silent = spans.where(F.col("_next") > F.col("_hour") + 1).select(
+        F.explode(F.sequence(F.col("_hour") + 1, F.col("_next") - 1)).alias("_hour"), F.array(last).alias("_versions")
     )
+    copies = F.explode(F.sequence(F.lit(0), F.lit(HOUR_COPIES - 1))).alias("_copy")
+    lists = own.unionByName(silent).select("*", copies)
+    final = hours.agg(F.max(last).alias("_final"))  # one row; it holds from the last hour on
+
+    t = F.unix_micros(F.col(left_time))
+    rows = left.select("*", t.alias("_t"), F.floor(t / MICROS_PER_HOUR).alias("_hour"), F.pmod(F.xxhash64(t), F.lit(HOUR_COPIES)).cast("int").alias("_copy"))
+    found = F.try_element_at(F.filter("_versions", lambda x: x["t"] <= F.col("_t")), F.lit(-1))
+    later = F.when(F.col("_final.t") <= F.col("_t"), F.col("_final.v"))
+    joined = rows.join(lists, ["_hour", "_copy"], "left").crossJoin(F.broadcast(final))
+    return joined.select(*left.columns, F.when(F.col("_versions").isNull(), later).otherwise(found["v"]).alias(out))

@@ -24,7 +24,7 @@ from velostat.functions.localtime import (
     local_weekday,
 )
 from velostat.operators.asof import latest_at_or_before, nearest_within
-from velostat.operators.stations import code_index, resolve_codes
+from velostat.operators.stations import resolve_in_documents
 from velostat.schemas import POI_KINDS, STATION_FEATURE_COLUMNS, WEATHER_FIELDS
 from velostat.sources.feeds import information_fields, with_entries
 from velostat.sources.weather import FAILED_FETCH_DEFAULTS
@@ -84,37 +84,39 @@ def calendar_features(requests: DataFrame, holidays: DataFrame, time_col: str =
     return with_time.join(dates, "_d", "left").withColumn("is_holiday", F.coalesce("_holiday", F.lit(0.0))).drop("_d", "_holiday")
 
 
+def usable_documents(docs: DataFrame) -> DataFrame:
+    """Id and time of every feed document that holds a station list, empty ones included."""
+    return docs.where(J.stations_list(J.parse("body")).isNotNull()).select("doc_id", "fetched_at")
+
+
 def resolve_at_request_time(requests: DataFrame, info_docs: DataFrame, code_col: str = "requested_code") -> DataFrame:
     """Resolve each request's typed code against the information document current at its ``received_at``.
 
-    Adds ``station_id`` and ``station_code`` (NULL when unresolved).
+    Adds ``station_id``, ``station_code`` and the feed's ``live_capacity``, all
+    NULL when unresolved.
     """
-    usable = with_entries(info_docs)
-    docs = usable.select("doc_id", "fetched_at")
-    current = latest_at_or_before(requests, docs, "received_at", "fetched_at", ["doc_id"], "doc_id", "_info_doc")
-    stations = usable.select("doc_id", F.inline("_entries")).select(
-        F.col("doc_id").alias("_info_doc"), "station_id", "pos", information_fields(F.col("e"))[0]
+    current = latest_at_or_before(requests, usable_documents(info_docs), "received_at", "fetched_at", ["doc_id"], "doc_id", "_info_doc")
+    code, *_, capacity = information_fields(F.col("e"))
+    stations = with_entries(info_docs).select("doc_id", F.inline("_entries")).select(
+        F.col("doc_id").alias("_info_doc"), "station_id", "pos", code, capacity.alias("live_capacity")
     )
-    index = code_index(stations, ["_info_doc"])
-    return resolve_codes(current, code_col, index, ["_info_doc"]).drop("_info_doc")
+    return resolve_in_documents(current, code_col, stations, "_info_doc", ["live_capacity"]).drop("_info_doc")
 
 
-def nearest_lag_join(resolved: DataFrame, reduced_snapshots: DataFrame) -> DataFrame:
+def nearest_lag_join(resolved: DataFrame, snapshots: DataFrame, offsets: list[int] = LAG_OFFSETS, arrival: str | None = None) -> DataFrame:
     """For each resolved request and lag offset, the snapshot closest to ``received_at - offset`` within 5 minutes.
 
     ``resolved`` has ``request_id``, ``received_at`` and a non-NULL
     ``station_code``.  Rows after ``received_at`` may match; ties go to the
     earlier row.  ``ocu`` is bikes over capacity, NULL for a zero capacity.
+    A negative offset looks ahead.  ``snapshots`` has one row per code and
+    time, or names in ``arrival`` the column whose highest value counts.
     """
-    offsets = F.array(*[F.lit(o) for o in LAG_OFFSETS])
-    targets = resolved.select(
-        "request_id", "station_code", F.explode(offsets).alias("offset_minutes")
-        , "received_at",
-    ).withColumn("_target", F.timestamp_micros(F.unix_micros("received_at") - F.col("offset_minutes").cast("bigint") * (60 * MICROS_PER_SECOND)))
-    rows = reduced_snapshots.select("station_code", "snapshot_time", "bikes_available", "capacity")
+    each = F.explode(F.array(*[F.lit(o) for o in offsets])).alias("offset_minutes")
+    targets = resolved.select("request_id", "station_code", each, "received_at").withColumn("_target", F.timestamp_micros(F.unix_micros("received_at") - F.col("offset_minutes").cast("bigint") * (60 * MICROS_PER_SECOND)))
     matched = nearest_within(
-        targets, rows, "station_code", "_target", "snapshot_time", MATCH_TOLERANCE_SECONDS,
-        ["request_id", "offset_minutes"], ["snapshot_time", "bikes_available", "capacity"],
+        targets, snapshots, "station_code", "_target", "snapshot_time", MATCH_TOLERANCE_SECONDS,
+        ["request_id", "offset_minutes"], ["snapshot_time", "bikes_available", "capacity"], arrival,
     )
     ocu = F.when(F.col("capacity") != 0, F.col("bikes_available") / F.col("capacity"))
     return matched.select(
@@ -138,6 +140,15 @@ def occupancy_lag_features(lags: DataFrame) -> DataFrame:
         *[F.max(F.when(at == o, F.col("ocu"))).alias(f"_o{o}") for o in LAG_OFFSETS],
         F.max(F.when(at == 0, F.col("capacity"))).alias("_cap0"),
     )
+    return fill_lags(by_request, ["request_id"])
+
+
+def fill_lags(matches: DataFrame, keep: list[str]) -> DataFrame:
+    """Turn a row's lag matches into status, lags, trends and capacity; see ``occupancy_lag_features``.
+
+    ``matches`` has ``_m<offset>`` (matched) and ``_o<offset>`` (occupancy) for
+    every lag offset, ``_cap0``, and the columns to ``keep``.
+    """
     ok = F.coalesce(F.col("_m0"), F.lit(False)) & F.col("_cap0").isNotNull()
     filled: list[Column] = []
     for o in LAG_OFFSETS:
@@ -145,11 +156,11 @@ def occupancy_lag_features(lags: DataFrame) -> DataFrame:
         filled.append(here if not filled else F.when(F.col(f"_m{o}"), here).otherwise(filled[-1]))
     out = [F.when(ok, "OK").otherwise("INSUFFICIENT_DATA").alias("status")]
     out += [F.when(ok, c).alias(n) for c, n in zip(filled, LAG_NAMES)]
-    by_request = by_request.select("request_id", "_cap0", *out)
+    lags = matches.select(*keep, "_cap0", *out)
     trends = [(F.col("ocu") - F.col(f"ocu_lag_{k}")).alias(f"ocu_trend_{k}") for k in TREND_LAGS]
     cap = F.col("_cap0")
     capacity = F.when(F.col("status") == "OK", F.when(cap == 0, F.lit(CAPACITY_WHEN_ZERO).cast("bigint")).otherwise(cap))
-    return by_request.select("request_id", "status", *LAG_NAMES, *trends, capacity.alias("capacity"))
+    return lags.select(*keep, "status", *LAG_NAMES, *trends, capacity.alias("capacity"))
 
 
 def attach_station_features(requests: DataFrame, station_features: DataFrame, lag_capacity: str = "capacity") -> DataFrame:
@@ -195,26 +206,12 @@ def attach_weather(requests: DataFrame, observations: DataFrame, time_col: str =
     ``requests`` carries the six fields as read from the body (NULL when
     invalid).  An observation applies when fetched at or before the request
     and less than 5 minutes before it (ties to the higher ``doc_id``).  The
-    weather is city-wide: observations are matched by time alone, through
-    5-minute bins so each request meets at most two bins of observations.
+    weather is city-wide: observations are matched by time alone.
     """
-    width = WEATHER_OBSERVATION_MAX_AGE_SECONDS * MICROS_PER_SECOND
-    t = F.unix_micros(F.col(time_col))
-    req_bins = requests.select(
-        "request_id", t.alias("_t"),
-        F.explode(F.array_distinct(F.array(F.floor((t - width) / width), F.floor(t / width)))).alias("_bin"),
-    )
-    f = F.unix_micros("fetched_at")
-    obs = observations.select(
-        F.floor(f / width).alias("_bin"), f.alias("_f"), "doc_id", F.struct(*WEATHER_FIELDS).alias("_w"),
-    )
-    best = (
-        req_bins.join(obs, "_bin")
-        .where((F.col("_f") <= F.col("_t")) & (F.col("_t") - F.col("_f") < width))
-        .groupBy("request_id")
-        .agg(F.max_by("_w", F.struct("_f", "doc_id")).alias("_obs"))
-    )
-    joined = requests.join(best, "request_id", "left")
+    seen = observations.select("fetched_at", "doc_id", F.struct("fetched_at", *WEATHER_FIELDS).alias("_w"))
+    joined = latest_at_or_before(requests, seen, time_col, "fetched_at", ["doc_id"], "_w", "_obs")
+    age = F.unix_micros(F.col(time_col)) - F.unix_micros("_obs.fetched_at")
+    joined = joined.withColumn("_obs", F.when(age < WEATHER_OBSERVATION_MAX_AGE_SECONDS * MICROS_PER_SECOND, F.col("_obs")))
     has_obs = F.col("_obs").isNotNull()
     values = []
     for name in WEATHER_FIELDS:

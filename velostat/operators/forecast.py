@@ -1,9 +1,7 @@
 """Forecast status, horizon post-processing and the no-change baseline.
 
 A horizon model predicts the change in occupancy.  Here a model is anything
-that turns the feature columns into a delta ``Column`` (a linear model is a
-weighted sum, an MLlib model is applied by ``score_with_models``), so scoring
-stays inside the JVM plan and no row leaves it for Python.
+that turns the feature columns into a delta ``Column``, so scoring stays inside the JVM plan and no row leaves it for Python.
 """
 
 from __future__ import annotations
@@ -38,44 +36,29 @@ def occupancy_to_bikes(occupancy: Column, capacity: Column) -> Column:
     return clip(F.rint(occupancy * capacity), F.lit(0.0), capacity.cast("double")).cast("bigint")
 
 
-def postprocess_forecast(frame: DataFrame, models: dict[int, DeltaModel | None], tz: str = LOCAL_TZ) -> DataFrame:
-    """One row per request and horizon with predicted occupancy and bikes.
+def predicted(horizon: int, model: DeltaModel | None, tz: str = LOCAL_TZ) -> Column:
+    """One horizon's forecast as a struct, from ``received_at``, ``ocu``, ``capacity`` and what the model reads.
 
     Closed at the horizon's local time: 0 and 0.  With a model: occupancy is
     ``ocu + delta`` clipped to ``[0, 1]``.  Without one: the current occupancy,
     unclipped.  Bikes are occupancy times capacity, rounded half to even and
-    clamped.  ``frame`` has ``request_id``, ``received_at``, ``ocu``,
-    ``capacity`` and whatever columns the models read.
+    clamped.  The model is only evaluated for an open horizon.
     """
-    per_h = []
-    for h in HORIZONS:
-        model = models.get(h)
-        delta = model() if model is not None else None
-        per_h.append(
-            F.struct(
-                F.lit(h).alias("horizon_minutes"),
-                (F.col(f"_delta_{h}") if delta is not None else F.lit(None).cast("double")).alias("delta"),
-                F.lit(delta is not None).alias("has_model"),
-            )
-        )
-        if delta is not None:
-            frame = frame.withColumn(f"_delta_{h}", delta.cast("double"))
-    rows = frame.select("request_id", "received_at", "ocu", "capacity", F.explode(F.array(*per_h)).alias("_h")).select(
-        "request_id", "received_at", "ocu", "capacity", "_h.*"
-    )
-    ft = F.timestamp_micros(F.unix_micros("received_at") + F.col("horizon_minutes").cast("bigint") * MICROS_PER_MINUTE)
-    rows = rows.withColumn("forecast_time", ft)
-    open_ = is_operating(local_hour("forecast_time", tz), local_minute("forecast_time", tz))
-    occ = (
-        F.when(~open_, F.lit(0.0))
-        .when(F.col("has_model"), clip(F.col("ocu") + F.col("delta"), F.lit(0.0), F.lit(1.0)))
-        .otherwise(F.col("ocu"))
+    at = F.timestamp_micros(F.unix_micros("received_at") + horizon * MICROS_PER_MINUTE)
+    is_open = is_operating(local_hour(at, tz), local_minute(at, tz))
+    expected = F.col("ocu") if model is None else clip(F.col("ocu") + model().cast("double"), F.lit(0.0), F.lit(1.0))
+    # A one-element array gives the occupancy a name, so that the model stands in the plan once.
+    occupancy = F.array(F.when(is_open, expected).otherwise(F.lit(0.0)))
+    forecast = F.transform(occupancy, lambda o: F.struct(o.alias("occupancy"), occupancy_to_bikes(o, F.col("capacity")).alias("bikes")))[0]
+    return F.struct(
+        F.lit(horizon).alias("horizon_minutes"), at.alias("forecast_time"), forecast["occupancy"].alias("occupancy_predicted"),
+        F.when(is_open, forecast["bikes"]).otherwise(F.lit(0).cast("bigint")).alias("bikes_predicted"), is_open.alias("is_open"),
     )
-    cap = F.col("capacity")
-    bikes = F.when(~open_, F.lit(0).cast("bigint")).otherwise(occupancy_to_bikes(F.col("occupancy_predicted"), cap))
-    return rows.withColumn("occupancy_predicted", occ).select(
-        "request_id", F.col("horizon_minutes").cast("int").alias("horizon_minutes"), "forecast_time",
-        "occupancy_predicted", bikes.alias("bikes_predicted"),
-        occupancy_to_bikes(F.col("ocu"), cap).alias("current_bikes"),
-        open_.alias("is_open"),
+
+
+def postprocess_forecast(frame: DataFrame, models: dict[int, DeltaModel | None], tz: str = LOCAL_TZ) -> DataFrame:
+    """One row per request and horizon with predicted occupancy and bikes, by the rules of ``predicted``."""
+    each = F.explode(F.array(*[predicted(h, models.get(h), tz) for h in HORIZONS])).alias("_h")
+    return frame.select("request_id", occupancy_to_bikes(F.col("ocu"), F.col("capacity")).alias("current_bikes"), each).select(
+        "request_id", "_h.horizon_minutes", "_h.forecast_time", "_h.occupancy_predicted", "_h.bikes_predicted", "current_bikes", "_h.is_open"
     )

@@ -146,6 +146,34 @@ def resolve_codes(requests: DataFrame, code_col: str, index: DataFrame, keys: li
     ).drop("_codes")
 
 
+def bare_code(code: Column) -> Column:
+    """A code without leading zeros, which all forms of a typed code share; ``"0"`` if nothing is left."""
+    return code_forms(code)[2]
+
+
+def resolve_in_documents(requests: DataFrame, code_col: str, stations: DataFrame, doc: str, fields: list[str]) -> DataFrame:
+    """Add ``station_id``, ``station_code`` and ``fields`` of the station that ``code_col`` names in the request's document.
+
+    ``stations`` has ``doc``, ``station_id``, ``station_code``, ``pos`` and
+    ``fields``.  Requests meet only the few stations of their document whose
+    codes differ from theirs in leading zeros at most.
+    """
+    named = stations.where(F.col("station_code").isNotNull() & (F.col("station_code") != ""))
+    alike = named.groupBy(doc, bare_code(F.col("station_code")).alias("_bare")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "station_code", "station_id", *fields)), asc=False).alias("_alike")
+    )
+    joined = requests.withColumn("_bare", bare_code(F.col(code_col))).join(alike, [doc, "_bare"], "left")
+    # Of entries with one code the later wins, which sorting put first.
+
+    def named(form: Column) -> Column:
+        return F.try_element_at(F.filter("_alike", lambda s: s["station_code"] == form), F.lit(1))
+
+    hit = F.coalesce(*[named(form) for form in code_forms(F.col(code_col))])
+    return joined.withColumn("_hit", hit).select(
+        *requests.columns, *[F.col(f"_hit.{c}").alias(c) for c in ("station_id", "station_code", *fields)]
+    )
+
+
 def resolve_station_codes(requested: DataFrame, info_docs: DataFrame, as_of) -> DataFrame:
     """Resolve each distinct requested code against the information document current at ``as_of``."""
     stations = current_information(info_docs, as_of).withColumn("_doc", F.lit(1))

@@ -1,28 +1,25 @@
 """Forecast jobs: request validation, lag features, feature vectors, status and forecasts.
 
 A ``ForecastInputs`` object holds the DataFrames one job shares: the
-validated requests, their resolution against the information feed, the
-reduced snapshots, the lag matches and the feature frame.  Each is built
-once, so a job that reports several of them plans (and, through exchange
-reuse, runs) each step once.
+validated requests, their resolution against the information feed, the lag
+matches and the feature frame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat import LOCAL_TZ
-from velostat.functions.localtime import MICROS_PER_MINUTE, local_date
+from velostat.functions.localtime import MICROS_PER_MINUTE, MICROS_PER_SECOND, local_date
 from velostat.operators import features as FT
-from velostat.operators.asof import nearest_within
 from velostat.operators.forecast import HORIZONS, STATUS_CODES, occupancy_to_bikes, postprocess_forecast, stand_in_models
 from velostat.operators.quantiles import exact_percentiles
 from velostat.operators.requests import validate_forecast_requests as _validate
-from velostat.operators.snapshots import reduce_snapshots
-from velostat.session import run_dir
+from velostat.session import staged
 from velostat.sources.tables import read_table
 from velostat.sources.weather import parse_current_weather as _parse_current_weather
 
@@ -30,15 +27,13 @@ from velostat.sources.weather import parse_current_weather as _parse_current_wea
 class ForecastInputs:
     """The shared DataFrames of one forecast job over a data folder.
 
-    ``validated`` may be given instead of being derived from the request
-    table; it needs ``request_id``, ``received_at``, ``station_code``, the
-    six weather fields, ``model`` and ``reject_reason``.
+    Each request stays one wide row from validation to forecast.  Requests are
+    written once after their codes are resolved, and so are the days that each
+    station has data for; every input table is read at most twice.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ, validated: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ):
         self.spark, self.data_dir, self.tz = spark, data_dir, tz
-        if validated is not None:
-            self.__dict__["validated"] = validated
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -51,11 +46,6 @@ class ForecastInputs:
     def validated(self) -> DataFrame:
         return _validate(self.requests)
 
-    @cached_property
-    def readings(self) -> DataFrame:
-        cols = ["ingest_seq", "snapshot_time", "station_code", "bikes_available", "capacity"]
-        return reduce_snapshots(self.table("snapshots").select(*cols))
-
     @cached_property
     def observations(self) -> DataFrame:
         return _parse_current_weather(self.table("weather_docs")).where(F.col("fetch_ok"))
@@ -64,11 +54,22 @@ class ForecastInputs:
     def resolved(self) -> DataFrame:
         """Every request with the station its code resolves to at ``received_at`` (NULL if none)."""
         req = self.validated.withColumnRenamed("station_code", "requested_code")
-        return FT.resolve_at_request_time(req, self.table("info_docs"))
+        return staged(FT.resolve_at_request_time(req, self.table("info_docs")), "forecast-requests")
+
+    def matches(self, offsets: list[int]) -> DataFrame:
+        """The stored snapshot nearest to each resolved request less each offset; only the time they span is read."""
+        first, last = self.resolved.agg(F.min("received_at"), F.max("received_at")).select(
+            F.unix_micros("min(received_at)"), F.unix_micros("max(received_at)")
+        ).first()
+        reach = FT.MATCH_TOLERANCE_SECONDS * MICROS_PER_SECOND
+        since, until = (first or 0) - max(offsets) * MICROS_PER_MINUTE - reach, (last or 0) - min(offsets) * MICROS_PER_MINUTE + reach
+        near = F.col("snapshot_time").between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until)))
+        rows = self.table("snapshots").select("ingest_seq", "snapshot_time", "station_code", "bikes_available", "capacity").where(near)
+        return FT.nearest_lag_join(self.resolved.where(F.col("station_code").isNotNull()), rows, offsets, "ingest_seq")
 
     @cached_property
     def lags(self) -> DataFrame:
-        return FT.nearest_lag_join(self.resolved.where(F.col("station_code").isNotNull()), self.readings)
+        return self.matches(FT.LAG_OFFSETS)
 
     @cached_property
     def lag_features(self) -> DataFrame:
@@ -82,10 +83,7 @@ class ForecastInputs:
     @cached_property
     def feature_frame(self) -> DataFrame:
         """``lag_frame`` with calendar, station and activity features and the assembled vector."""
-        frame = FT.calendar_features(self.lag_frame, self.table("holidays"), tz=self.tz)
-        frame = FT.attach_station_features(frame, self.table("station_features"))
-        frame = FT.attach_station_activity(frame, self.table("station_activity"), tz=self.tz)
-        return FT.assemble_features(frame)
+        return attach_features(self.lag_frame, self.table, self.tz)
 
     @cached_property
     def status_frame(self) -> DataFrame:
@@ -95,32 +93,18 @@ class ForecastInputs:
         day before; none of this station on those days; no usable current
         lag; a NULL or NaN feature.
         """
-        tz = self.tz
-        base = self.resolved.where(F.col("reject_reason").isNull() & F.col("station_code").isNotNull())
-        station_days = self.table("snapshots").select("station_code", local_date("snapshot_time", tz).alias("_day")).distinct()
-        any_days = station_days.select("_day").distinct()
-
-        def flag(table: DataFrame, day_col: str, name: str, keys: list[str]) -> DataFrame:
-            return table.select(*keys, F.col("_day").alias(day_col), F.lit(True).alias(name))
-
-        d = local_date("received_at", tz)
-        keyed = base.select("request_id", "station_code", d.alias("_d0"), F.date_sub(d, 1).alias("_d1"))
-        checked = (
-            keyed.join(flag(any_days, "_d0", "_any0", []), "_d0", "left")
-            .join(flag(any_days, "_d1", "_any1", []), "_d1", "left")
-            .join(flag(station_days, "_d0", "_mine0", ["station_code"]), ["station_code", "_d0"], "left")
-            .join(flag(station_days, "_d1", "_mine1", ["station_code"]), ["station_code", "_d1"], "left")
-            .select("request_id", "_any0", "_any1", "_mine0", "_mine1")
-        )
-        joined = base.join(checked, "request_id").join(
-            self.feature_frame.drop(*base.columns[1:]), "request_id", "left"
-        )
-        any_data = F.coalesce(F.col("_any0"), F.col("_any1"), F.lit(False))
-        mine = F.coalesce(F.col("_mine0"), F.col("_mine1"), F.lit(False))
+        day = local_date("snapshot_time", self.tz)
+        seen = self.table("snapshots").select("station_code", day.alias("_day")).distinct()
+        # A day with data also serves requests of the day after.
+        days = staged(seen.select("station_code", F.explode(F.array("_day", F.date_add("_day", 1))).alias("_day")).distinct(), "station-days")
+        mine = days.withColumn("_mine", F.lit(True))
+        any_station = days.select("_day").distinct().withColumn("_any", F.lit(True))
+        frame = self.feature_frame.where(F.col("reject_reason").isNull()).withColumn("_day", local_date("received_at", self.tz))
+        joined = frame.join(any_station, "_day", "left").join(mine, ["station_code", "_day"], "left")
         status = (
-            F.when(~any_data, "INSUFFICIENT_DATA")
-            .when(~mine, "STATION_NOT_FOUND")
-            .when(F.coalesce(F.col("status"), F.lit("INSUFFICIENT_DATA")) == "INSUFFICIENT_DATA", "INSUFFICIENT_DATA")
+            F.when(F.col("_any").isNull(), "INSUFFICIENT_DATA")
+            .when(F.col("_mine").isNull(), "STATION_NOT_FOUND")
+            .when(F.col("status") == "INSUFFICIENT_DATA", "INSUFFICIENT_DATA")
             .when(F.col("feature_status") == "INVALID_FEATURES", "INVALID_FEATURES")
             .otherwise("SUCCESS")
         )
@@ -128,25 +112,30 @@ class ForecastInputs:
         return (
             joined.withColumn("forecast_status", status)
             .withColumn("status_code", F.element_at(code, F.col("forecast_status")).cast("int"))
-            .drop("_any0", "_any1", "_mine0", "_mine1")
+            .drop("_any", "_mine", "_day")
         )
 
     @cached_property
     def success(self) -> DataFrame:
         return self.status_frame.where(F.col("forecast_status") == "SUCCESS")
 
-    def actuals(self, frame: DataFrame) -> DataFrame:
-        """Bikes at the reading nearest ``received_at + h`` (within 5 minutes) per request and horizon."""
-        targets = frame.select(
-            "request_id", "station_code", F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("horizon_minutes"), "received_at"
-        ).withColumn("_target", F.timestamp_micros(F.unix_micros("received_at") + F.col("horizon_minutes").cast("bigint") * MICROS_PER_MINUTE))
-        found = nearest_within(
-            targets, self.readings.select("station_code", "snapshot_time", "bikes_available"), "station_code", "_target",
-            "snapshot_time", FT.MATCH_TOLERANCE_SECONDS, ["request_id", "horizon_minutes"], ["bikes_available"],
-        )
-        return found.where(F.col("matched") & F.col("bikes_available").isNotNull()).select(
-            "request_id", F.col("horizon_minutes").cast("int").alias("horizon_minutes"), F.col("bikes_available").alias("actual")
-        )
+    def with_outcomes(self) -> tuple[DataFrame, DataFrame]:
+        """Requests with status SUCCESS, and the bikes there really were at each horizon that has a reading.
+
+        Lags and outcomes are matched together, so the snapshots are searched once.
+        """
+        matches = staged(self.matches([*FT.LAG_OFFSETS, *[-h for h in HORIZONS]]), "forecast-matches")
+        self.__dict__["lags"] = matches.where(F.col("offset_minutes") >= 0)
+        actual = matches.where((F.col("offset_minutes") < 0) & F.col("matched") & F.col("bikes_available").isNotNull())
+        return self.success, actual.select("request_id", (-F.col("offset_minutes")).alias("horizon_minutes"), F.col("bikes_available").alias("actual"))
+
+
+def attach_features(frame: DataFrame, table: Callable[[str], DataFrame], tz: str = LOCAL_TZ) -> DataFrame:
+    """Add calendar, station and activity features to rows with lags, and assemble the vector."""
+    frame = FT.calendar_features(frame, table("holidays"), tz=tz)
+    frame = FT.attach_station_features(frame, table("station_features"))
+    frame = FT.attach_station_activity(frame, table("station_activity"), tz=tz)
+    return FT.assemble_features(frame)
 
 
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,11 +208,8 @@ def forecast_request_latency_by_status(spark: SparkSession, data_dir: str) -> Da
     status = forecast_status(spark, data_dir).select("request_id", "status")
     took = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1000.0
     calls = read_table(spark, data_dir, "forecast_calls").select("request_id", took.alias("response_time_ms"))
-    path = run_dir(spark, "forecast_call_latency")
-    calls.join(status, "request_id", "left").select(
-        F.coalesce("status", F.lit("NO_FORECAST")).alias("status"), "response_time_ms"
-    ).write.parquet(path)
-    rows = spark.read.parquet(path)
+    labelled = calls.join(status, "request_id", "left").select(F.coalesce("status", F.lit("NO_FORECAST")).alias("status"), "response_time_ms")
+    rows = staged(labelled, "forecast-call-latency")
     percentiles = exact_percentiles(rows, ["status"], "response_time_ms", [0.5, 0.95, 0.99], ["p50_ms", "p95_ms", "p99_ms"])
     means = rows.groupBy("status").agg(F.avg("response_time_ms").alias("avg_ms"))
     return percentiles.join(means, "status").select("status", "n", "avg_ms", "p50_ms", "p95_ms", "p99_ms")
@@ -238,11 +224,9 @@ def postprocess(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
 
 def no_change_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error in bikes of the no-change forecast, per horizon."""
-    job = ForecastInputs(spark, data_dir)
-    frame = job.success
+    frame, actual = ForecastInputs(spark, data_dir).with_outcomes()
     current = frame.select("request_id", occupancy_to_bikes(F.col("ocu"), F.col("capacity")).alias("forecast"))
-    err = job.actuals(frame).join(current, "request_id")
-    per_h = err.groupBy("horizon_minutes").agg(
+    per_h = actual.join(current, "request_id").groupBy("horizon_minutes").agg(
         F.count("*").alias("n"), F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae")
     )
     horizons = spark.createDataFrame([(h,) for h in HORIZONS], "horizon_minutes int")

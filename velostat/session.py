@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/velostat/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back.
+
+    Several later steps can then share the rows, and a lost executor re-reads
+    files instead of repeating the steps before.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
