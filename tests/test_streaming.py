@@ -1,5 +1,6 @@
 """Streams against their batch jobs, over whole tables and across stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,12 +12,15 @@ from tests.compare import assert_same_frames
 from velostat.functions.localtime import local_date
 from velostat.operators.ingest import upsert_snapshots
 from velostat.operators.quality import service_outages
+from velostat.operators.series import SERIES_COLUMNS, daily_series
 from velostat.operators.snapshots import reduce_snapshots
 from velostat.plans import history as H
 from velostat.plans import reports as R
 from velostat.plans import storage as S
 from velostat.sources.tables import read_table
+from velostat.schemas import TABLES
 from velostat.streaming import jobs as SJ
+from velostat.streaming import parts
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -57,6 +61,34 @@ def test_series_stream_resumes_from_checkpoint(spark, sf001):
     assert_same_frames(SJ.read_series(spark, out), H.daily_series_all_days(spark, sf001))
 
 
+def test_resent_keys_move_between_stations(spark, monkeypatch):
+    """A re-sent key retracts what it changed earlier, also for another station, over restarts and merged parts."""
+    monkeypatch.setattr(parts, "MERGE_AT", 2)
+    scratch = tempfile.mkdtemp(prefix="resent-")
+    landed, out, ckpt = (os.path.join(scratch, n) for n in ("landed", "out", "ckpt"))
+    at = lambda minute: dt.datetime(2025, 2, 3, 18, minute, tzinfo=dt.timezone.utc)
+    # Made-up readings; three stations share the empty code, as some do in real feeds.
+    arrivals = [
+        [(at(1), "a", "", 5), (at(2), "b", "", 6), (at(31), "a", "", 7)],
+        [(at(1), "b", "", 8), (at(1), "c", "", 9)],
+        [(at(31), "c", "", 1), (at(2), "b", "007", 2)],
+        [(at(2), "a", "", 3)],
+        [(at(12), "c", "", 4), (at(1), "a", "", None)],
+    ]
+    schema = TABLES["snapshots"]
+    rows, n = [], 0
+    for file, some in enumerate(arrivals):
+        for time, station, code, bikes in some:
+            rows.append({"ingest_seq": n, "snapshot_time": time, "station_id": station, "station_code": code, "capacity": 10, "bikes_available": bikes})
+            n += 1
+        batch = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows[-len(some):]], schema)
+        batch.coalesce(1).write.parquet(f"{landed}/file={file}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landed)
+        SJ.start_series(stream, out, ckpt)
+        so_far = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landed)
+        assert_same_frames(SJ.read_series(spark, out), daily_series(reduce_snapshots(so_far)).select(*SERIES_COLUMNS))
+
+
 def test_outage_stream_resumes_and_replay_is_idempotent(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="outages-")
     landed = os.path.join(scratch, "landed")

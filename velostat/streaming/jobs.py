@@ -19,7 +19,8 @@ from velostat.functions.localtime import MICROS_PER_MINUTE, local_date, truncate
 from velostat.operators import logs as LG
 from velostat.operators.ingest import build_snapshots, stored_snapshots, upsert_snapshots
 from velostat.operators.quality import service_outages
-from velostat.operators.series import SERIES_COLUMNS, bucket_rows, fill_gaps, last_in_bucket_aggs
+from velostat.operators.series import COUNT_COLUMNS, SERIES_COLUMNS, bucket_rows, fill_gaps, last_in_bucket_aggs
+from velostat.operators.snapshots import reduce_snapshots
 from velostat.operators.stations import feed_state
 from velostat.plans.storage import compact_snapshots
 from velostat.schemas import REQUEST_LOG
@@ -28,6 +29,7 @@ from velostat.sources.feeds import with_entries
 from velostat.sources.store import read_store, write_days
 from velostat.sources.tables import read_table
 from velostat.streaming.common import latest_versions, run_available_now, stream_table, write_batch_versions
+from velostat.streaming.parts import PartTable, Version
 
 
 # Snapshots -----------------------------------------------------------------------------------
@@ -64,39 +66,67 @@ def stream_snapshots(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) ->
 
 # Series ---------------------------------------------------------------------------------------
 
-SERIES_KEYS = ["station_id", "local_date", "bucket"]
+READINGS = (
+    "station_id string, station_code string, snapshot_time timestamp, ingest_seq bigint, bucket bigint, capacity bigint, "
+    + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS) + ", local_date date"
+)
+BUCKETS = (
+    "bucket bigint, batch bigint, station_id string, local_date date, code string, last struct<snapshot_time:timestamp,ingest_seq:bigint>, v struct<capacity:bigint,"
+    + ",".join(f"{c}:bigint" for c in COUNT_COLUMNS) + ">"
+)
 
 
-def start_series(snapshot_stream: DataFrame, out_path: str, checkpoint: str, tz: str = LOCAL_TZ,
-                 lateness: str = "4 days", trigger: dict | None = None) -> StreamingQuery:
+def _newest_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of each 10-minute bucket as the last micro-batch that touched it left them."""
+    newest = buckets.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return buckets.join(newest, ["bucket", "batch"], "left_semi")
+
+
+def start_series(snapshot_stream: DataFrame, out_path: str, checkpoint: str, tz: str = LOCAL_TZ, trigger: dict | None = None) -> StreamingQuery:
     """Keep each station's 10-minute buckets current as readings arrive, the open bucket included.
 
-    An event-time aggregation in update mode: every micro-batch emits the
-    buckets it changed, each holding its latest reading so far (a re-sent
-    reading has a higher ``ingest_seq`` and wins).  State is kept for
-    ``lateness`` of event time.
+    A re-sent reading replaces the earlier one of its time and station code, and
+    may take it from another station.  Both lie in one 10-minute bucket, so each
+    micro-batch appends its readings, looks up only the buckets that it touches
+    and replaces these for all stations in one step.  Readings are kept, so
+    however late a row is, it updates its own day.
     """
-    rows = bucket_rows(snapshot_stream.withWatermark("snapshot_time", lateness), tz)
-    buckets = rows.groupBy("station_id", "local_date", "bucket", F.window("snapshot_time", "10 minutes")).agg(
-        *last_in_bucket_aggs()
-    ).drop("window")
-    writer = (
-        buckets.writeStream.outputMode("update").foreachBatch(write_batch_versions(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    spark = snapshot_stream.sparkSession
+    table = PartTable(spark, out_path)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        seen = table.latest()
+        if batch_id <= seen.batch:
+            return  # processed before a restart
+        added = table.write(bucket_rows(batch, tz).sortWithinPartitions("local_date", "bucket"), "readings", partition_by=("local_date",))
+        now = Version(parts={"readings": [*seen.of("readings"), added]})
+        new = table.read(Version(parts={"readings": [added]}), "readings", READINGS)
+        touched = new.select("local_date", "bucket").distinct()
+        readings = reduce_snapshots(table.read(now, "readings", READINGS).join(touched, ["local_date", "bucket"], "left_semi"))
+        buckets = readings.groupBy("station_id", "local_date", "bucket").agg(*last_in_bucket_aggs()).withColumn("batch", F.lit(batch_id))
+        part = table.write(buckets.select("bucket", "batch", "station_id", "local_date", "code", "last", "v"), "buckets")
+        now.parts["buckets"] = [*seen.of("buckets"), part]
+        parts = {
+            "readings": table.merged(now, "readings", READINGS, reduce_snapshots, ("local_date",)),
+            "buckets": table.merged(now, "buckets", BUCKETS, _newest_buckets),
+        }
+        table.publish(seen, batch_id, parts)
+
+    writer = snapshot_stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start() if trigger else run_available_now(writer)
 
 
 def read_series(spark: SparkSession, out_path: str) -> DataFrame:
-    """The series from the latest version of each bucket, with gap rows derived on read."""
-    return fill_gaps(latest_versions(spark, out_path, SERIES_KEYS)).select(*SERIES_COLUMNS)
+    """The series as of the last micro-batch, with gap rows derived on read."""
+    table = PartTable(spark, out_path)
+    return fill_gaps(_newest_buckets(table.read(table.latest(), "buckets", BUCKETS))).select(*SERIES_COLUMNS)
 
 
 def stream_series(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Run the series stream over the landed snapshots and return the series it maintains."""
     root = run_dir(spark, "stream_series")
-    start_series(stream_table(spark, data_dir, "snapshots"), f"{root}/buckets", f"{root}/checkpoint", tz)
-    return read_series(spark, f"{root}/buckets")
+    start_series(stream_table(spark, data_dir, "snapshots"), f"{root}/series", f"{root}/checkpoint", tz)
+    return read_series(spark, f"{root}/series")
 
 
 # Request log ----------------------------------------------------------------------------------
