@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -20,7 +21,7 @@ from velostat.plans import storage as S
 from velostat.sources.tables import read_table
 from velostat.schemas import TABLES
 from velostat.streaming import jobs as SJ
-from velostat.streaming import parts
+from velostat.streaming import parts as parts_module
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -63,7 +64,7 @@ def test_series_stream_resumes_from_checkpoint(spark, sf001):
 
 def test_resent_keys_move_between_stations(spark, monkeypatch):
     """A re-sent key retracts what it changed earlier, also for another station, over restarts and merged parts."""
-    monkeypatch.setattr(parts, "MERGE_AT", 2)
+    monkeypatch.setattr(parts_module, "MERGE_AT", 2)
     scratch = tempfile.mkdtemp(prefix="resent-")
     landed, out, ckpt = (os.path.join(scratch, n) for n in ("landed", "out", "ckpt"))
     at = lambda minute: dt.datetime(2025, 2, 3, 18, minute, tzinfo=dt.timezone.utc)
@@ -116,23 +117,30 @@ def test_feedback_stream_equals_batch_store(spark, data_root, folder):
     assert_same_frames(stream_feedback(spark, d), S.store_feedback(spark, d))
 
 
-def test_feedback_stream_late_rows_across_restarts(spark, sf001):
+def test_feedback_stream_late_rows_across_restarts(spark, sf001, monkeypatch):
     from velostat.streaming.feedback import flush_undecided, read_feedback, start_feedback
 
+    monkeypatch.setattr(parts_module, "MERGE_AT", 2)
     scratch = tempfile.mkdtemp(prefix="feedback-")
     events = read_table(spark, sf001, "feedback_events")
     # Land the rows in three files in stored order, so late rows arrive after newer ones.
     parts = _land_in_parts(spark, sf001, "feedback_events", F.monotonically_increasing_id(), 3, os.path.join(scratch, "parts"))
     landed = os.path.join(scratch, "landed")
     os.makedirs(landed)
-    table, log, ckpt = (os.path.join(scratch, n) for n in ("table", "log", "ckpt"))
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     for i, p in enumerate(parts):
         os.symlink(p, os.path.join(landed, f"batch{i}"))
         stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
-        start_feedback(stream, table, log, ckpt)
-        # After each run, the rows landed so far that the stream has not decided go to the provisional part.
+        start_feedback(stream, table, ckpt)
+        # Between a run and its flush, rows shown for the time being and final ones must not overlap.
         landed_so_far = spark.read.schema(events.schema).option("recursiveFileLookup", "true").parquet(landed)
-        flush_undecided(spark, landed_so_far, table, log)
+        sent = Counter(tuple(r) for r in landed_so_far.select("received_at", "thumb", "text").collect())
+        shown = Counter(tuple(r)[:3] for r in read_feedback(spark, table).collect())
+        assert not shown - sent and (i == 0 or sum(shown.values()) > 20)
+        flush_undecided(spark, landed_so_far, table, ckpt)
+    ips = {r.client_ip for r in events.select("client_ip").distinct().collect() if r.client_ip}
+    written = [open(os.path.join(d, f), "rb").read() for root in (table, ckpt) for d, _, files in os.walk(root) for f in files]
+    assert written and not any(ip.encode() in data for ip in ips for data in written)
     assert_same_frames(read_feedback(spark, table), S.store_feedback(spark, sf001))
 
 

@@ -9,23 +9,27 @@ against the rows of its own time, and a decision, once written, is final.
 An event-time timeout wakes keys that receive no new rows and expires their
 state 60 seconds after their last admission.
 
-Each micro-batch writes two outputs under its batch id (a replay rewrites
-the same folders, so output is exactly-once): the stored feedback,
-partitioned by year, month and local date, and a decision log keyed by a
-SHA-256 digest of the client key (the address itself is not stored).
-Rows still inside the lateness horizon when a run stops are decided by
-``flush_undecided`` into a provisional part that later runs supersede.
+Each micro-batch adds its admitted rows and its decisions in one step (see
+``parts``).  Rows still inside the lateness horizon when a run stops are
+decided by ``flush_undecided`` for the time being; such a row stays visible
+until the stream itself decides it, and goes in the step that brings the final
+decision, so no reader sees it twice.
+
+Clients are told apart by digests that are keyed with a secret of the job.  It
+lies in the checkpoint, and addresses are stored nowhere.
 """
 
 from __future__ import annotations
 
 import json
+import secrets
 from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velostat import LOCAL_TZ
@@ -35,9 +39,12 @@ from velostat.schemas import FEEDBACK_LOG
 from velostat.session import run_dir
 from velostat.sources.tables import read_table
 from velostat.streaming.common import run_available_now, stream_table
+from velostat.streaming.parts import PartTable, Version
 
-# Stream batch ids start at 0; the provisional part of undecided rows sits beside them.
-PROVISIONAL_BATCH = -1
+STORED = "timestamp timestamp, thumb string, text string, local_date date"
+UNDECIDED = f"{STORED}, _key string, _t bigint"
+DECIDED = "_key string, _t bigint, admitted boolean"
+_DAYS = ("year", "month", "local_date")
 DECISIONS = "_key string, _t bigint, thumb string, text string, admitted boolean"
 STATE = "pending string, admitted array<bigint>"
 
@@ -81,91 +88,115 @@ def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     )
 
 
-def limited_stream(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def job_secret(spark: SparkSession, checkpoint: str) -> str:
+    """The secret kept in a checkpoint folder, made on first use."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/client-secret")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, False)
+        out.write(bytearray(secrets.token_hex(32).encode()))
+        out.close()
+    return spark.read.text(str(path)).first()[0]
+
+
+def _client_digest(secret: str) -> Column:
+    return F.sha2(F.concat(F.lit(secret), client_key("client_ip")), 256).alias("_key")
+
+
+def limited_stream(events: DataFrame, secret: str, lateness: str = "2 hours") -> DataFrame:
     """Final limit decisions of a stream of feedback events (validated rows only)."""
     ok = validate_feedback(events).where(F.col("accepted"))
     keyed = ok.withWatermark("received_at", lateness).select(
-        "received_at", client_key("client_ip").alias("_key"), F.unix_micros("received_at").alias("_t"), "thumb", "text"
+        "received_at", _client_digest(secret), F.unix_micros("received_at").alias("_t"), "thumb", "text"
     )
     return keyed.groupBy("_key").applyInPandasWithState(
         _decide, DECISIONS, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
-def _stored_rows(decisions: DataFrame, tz: str) -> DataFrame:
-    ts = F.timestamp_micros("_t")
-    return decisions.where(F.col("admitted")).select(
-        ts.alias("timestamp"), "thumb", "text", local_date(ts, tz).alias("local_date")
-    ).withColumn("year", F.year("local_date")).withColumn("month", F.month("local_date"))
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", F.year("local_date")).withColumn("month", F.month("local_date"))
 
 
-def _log_rows(decisions: DataFrame) -> DataFrame:
-    return decisions.select(F.sha2("_key", 256).alias("key_digest"), "_t", "admitted")
+def _recent_decisions(decided: DataFrame) -> DataFrame:
+    """What later decisions need of earlier ones: each client's last, and those of the minute before it."""
+    last = F.max("_t").over(Window.partitionBy("_key"))
+    return decided.withColumn("_last", last).where(F.col("_t") > F.col("_last") - WINDOW_MICROS).drop("_last")
 
 
-def start_feedback(events: DataFrame, table: str, log: str, checkpoint: str, tz: str = LOCAL_TZ,
-                   lateness: str = "2 hours", trigger: dict | None = None):
+def start_feedback(events: DataFrame, table: str, checkpoint: str, tz: str = LOCAL_TZ, lateness: str = "2 hours",
+                   trigger: dict | None = None) -> StreamingQuery:
     """Validate, limit and store a stream of feedback events."""
+    spark = events.sparkSession
+    parts = PartTable(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        seen = parts.latest()
+        if batch_id <= seen.batch:
+            return  # stored before a restart
+        ts = F.timestamp_micros("_t")
         batch = batch.persist()
-        (
-            _stored_rows(batch, tz).write.mode("overwrite").option("compression", "snappy")
-            .partitionBy("year", "month", "local_date").parquet(f"{table}/batch_id={batch_id}")
-        )
-        _log_rows(batch).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        decided = parts.write(batch.select("_key", "_t", "admitted"), "decisions")
+        final = batch.where(F.col("admitted")).select(ts.alias("timestamp"), "thumb", "text", local_date(ts, tz).alias("local_date"))
+        stored = parts.write(_by_day(final), "rows", partition_by=_DAYS)
         batch.unpersist()
-
-    writer = limited_stream(events, lateness).writeStream.outputMode("append").foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
+        still_open = []
+        if seen.of("undecided"):
+            now_decided = parts.read(Version(parts={"decisions": [decided]}), "decisions", DECIDED).select("_key", "_t").distinct()
+            left = parts.read(seen, "undecided", UNDECIDED).join(now_decided, ["_key", "_t"], "left_anti")
+            still_open = [parts.write(left, "undecided")]
+        now = Version(parts={"rows": [*seen.of("rows"), stored], "decisions": [*seen.of("decisions"), decided]})
+        parts.publish(seen, batch_id, {
+            "rows": parts.merged(now, "rows", STORED, _by_day, _DAYS),
+            "decisions": parts.merged(now, "decisions", DECIDED, _recent_decisions),
+            "undecided": still_open,
+        })
+
+    writer = limited_stream(events, job_secret(spark, checkpoint), lateness).writeStream.outputMode("append").foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start() if trigger else run_available_now(writer)
 
 
-def _decided_until(spark: SparkSession, log: str) -> DataFrame:
-    return spark.read.parquet(log).groupBy("key_digest").agg(F.max("_t").alias("_until"))
-
-
-def flush_undecided(spark: SparkSession, events: DataFrame, table: str, log: str, tz: str = LOCAL_TZ) -> None:
-    """Decide the rows the stream has not decided yet into the table's provisional part.
+def flush_undecided(spark: SparkSession, events: DataFrame, table: str, checkpoint: str, tz: str = LOCAL_TZ) -> None:
+    """Decide, for the time being, the rows that the stopped stream has not decided yet.
 
-    Per key, the undecided rows are those after its last logged decision; the
-    admitted rows of the 60 seconds before that seed the limit.  The part is
-    replaced on every flush.
+    Per client these are the rows after its last decision; the admitted rows of
+    the 60 seconds before that seed the limit.
     """
-    until = _decided_until(spark, log)
+    parts = PartTable(spark, table)
+    seen = parts.latest()
+    log = parts.read(seen, "decisions", DECIDED)
+    until = log.groupBy("_key").agg(F.max("_t").alias("_until"))
     ok = validate_feedback(events).where(F.col("accepted")).select(
-        "received_at", "thumb", "text", F.sha2(client_key("client_ip"), 256).alias("_key"), F.unix_micros("received_at").alias("_t")
+        "received_at", "thumb", "text", _client_digest(job_secret(spark, checkpoint)), F.unix_micros("received_at").alias("_t")
     )
-    tail = ok.join(until.withColumnRenamed("key_digest", "_key"), "_key", "left").where(
-        F.col("_until").isNull() | (F.col("_t") > F.col("_until"))
-    )
-    seeds = (
-        spark.read.parquet(log).where(F.col("admitted"))
-        .join(until, "key_digest")
-        .where(F.col("_t") > F.col("_until") - WINDOW_MICROS)
-        .select(
-            F.timestamp_micros("_t").alias("received_at"), F.lit(None).cast("string").alias("thumb"),
-            F.lit(None).cast("string").alias("text"), F.col("key_digest").alias("_key"), F.lit(True).alias("_seed"),
-        )
+    tail = ok.join(until, "_key", "left").where(F.col("_until").isNull() | (F.col("_t") > F.col("_until")))
+    nothing = F.lit(None).cast("string")
+    seeds = log.where(F.col("admitted")).join(until, "_key").where(F.col("_t") > F.col("_until") - WINDOW_MICROS).select(
+        F.timestamp_micros("_t").alias("received_at"), nothing.alias("thumb"), nothing.alias("text"), "_key", F.lit(True).alias("_seed")
     )
     rows = tail.select("received_at", "thumb", "text", "_key", F.lit(False).alias("_seed")).unionByName(seeds)
-    decided = rate_limit(rows.withColumn("client_ip", F.lit(None).cast("string")), seeded=True)
+    # The limit returns a row's client address, so the digest travels in its place.
+    decided = rate_limit(rows.withColumn("client_ip", F.col("_key")), seeded=True)
     stored = decided.where(F.col("admitted") & ~F.col("_seed")).select(
-        F.col("received_at").alias("timestamp"), "thumb", "text", local_date("received_at", tz).alias("local_date")
-    ).withColumn("year", F.year("local_date")).withColumn("month", F.month("local_date"))
-    stored.write.mode("overwrite").partitionBy("year", "month", "local_date").parquet(f"{table}/batch_id={PROVISIONAL_BATCH}")
+        F.col("received_at").alias("timestamp"), "thumb", "text", local_date("received_at", tz).alias("local_date"),
+        F.col("client_ip").alias("_key"), F.unix_micros("received_at").alias("_t"),
+    )
+    parts.publish(seen, seen.batch, {**seen.parts, "undecided": [parts.write(stored, "undecided")]})
 
 
 def read_feedback(spark: SparkSession, table: str) -> DataFrame:
-    """The stored feedback: every batch's admitted rows and the provisional part."""
-    return spark.read.option("basePath", table).parquet(table).select(*FEEDBACK_LOG.fieldNames(), "local_date")
+    """The stored feedback, as of one moment: finally admitted rows and those admitted for the time being."""
+    parts = PartTable(spark, table)
+    version = parts.latest()
+    columns = [*FEEDBACK_LOG.fieldNames(), "local_date"]
+    return parts.read(version, "rows", STORED).select(*columns).unionByName(parts.read(version, "undecided", UNDECIDED).select(*columns))
 
 
 def stream_feedback(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Run the feedback stream over the landed submissions, flush the undecided tail, return the stored table."""
     root = run_dir(spark, "stream_feedback")
-    table, log = f"{root}/table", f"{root}/log"
-    start_feedback(stream_table(spark, data_dir, "feedback_events"), table, log, f"{root}/checkpoint", tz)
-    flush_undecided(spark, read_table(spark, data_dir, "feedback_events"), table, log, tz)
+    table, checkpoint = f"{root}/table", f"{root}/checkpoint"
+    start_feedback(stream_table(spark, data_dir, "feedback_events"), table, checkpoint, tz)
+    flush_undecided(spark, read_table(spark, data_dir, "feedback_events"), table, checkpoint, tz)
     return read_feedback(spark, table)
