@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames
 from velostat.functions.localtime import local_date
-from velostat.operators.ingest import upsert_snapshots
 from velostat.operators.quality import service_outages
 from velostat.operators.series import SERIES_COLUMNS, daily_series
 from velostat.operators.snapshots import reduce_snapshots
@@ -33,7 +32,8 @@ def test_streams_equal_batch(spark, data_root, folder):
     assert_same_frames(SJ.stream_current_feed_state(spark, d), R.current_feed_state(spark, d, "9999-01-01T00:00:00Z"))
 
 
-def test_stream_snapshots_equal_ingest(spark, sf001):
+def test_stream_snapshots_equal_ingest(spark, sf001, monkeypatch):
+    monkeypatch.setattr(parts_module, "MERGE_AT", 2)
     assert_same_frames(SJ.stream_snapshots(spark, sf001), S.ingest_feed_snapshots(spark, sf001))
 
 
@@ -94,18 +94,21 @@ def test_outage_stream_resumes_and_replay_is_idempotent(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="outages-")
     landed = os.path.join(scratch, "landed")
     parts = _land_in_parts(spark, sf001, "snapshots", "ingest_seq", 2, os.path.join(scratch, "parts"))
-    store, ckpt, staging = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt"), os.path.join(scratch, "staging")
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
     os.makedirs(landed)
     schema = read_table(spark, sf001, "snapshots").schema
     for i, p in enumerate(parts):
         os.symlink(p, os.path.join(landed, f"batch{i}"))
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landed)
-        SJ.start_reading_store(stream, store, ckpt, staging)
+        SJ.start_reading_store(stream, store, ckpt)
     want = service_outages(reduce_snapshots(read_table(spark, sf001, "snapshots")))
     assert_same_frames(SJ.read_outages(spark, store), want)
-    # A batch applied again (as after a failure between write and commit) changes nothing.
+    # A batch applied again changes nothing, whether it is known as processed or not.
     again = spark.read.parquet(parts[-1]).withColumn("local_date", local_date("snapshot_time", "America/Mexico_City"))
-    upsert_snapshots(spark, again, store, os.path.join(staging, "replay"))
+    readings = SJ.read_readings(spark, store).collect()
+    for batch in (1, 99):
+        SJ.append_readings(spark, store, again, batch)
+        assert sorted(SJ.read_readings(spark, store).collect(), key=str) == sorted(readings, key=str)
     assert_same_frames(SJ.read_outages(spark, store), want)
 
 

@@ -17,16 +17,15 @@ from velostat import LOCAL_TZ
 from velostat.functions import json as J
 from velostat.functions.localtime import MICROS_PER_MINUTE, local_date, truncate_micros
 from velostat.operators import logs as LG
-from velostat.operators.ingest import build_snapshots, stored_snapshots, upsert_snapshots
+from velostat.operators.ingest import build_snapshots
 from velostat.operators.quality import service_outages
 from velostat.operators.series import COUNT_COLUMNS, SERIES_COLUMNS, bucket_rows, fill_gaps, last_in_bucket_aggs
 from velostat.operators.snapshots import reduce_snapshots
 from velostat.operators.stations import feed_state
-from velostat.plans.storage import compact_snapshots
 from velostat.schemas import REQUEST_LOG
 from velostat.session import run_dir
 from velostat.sources.feeds import with_entries
-from velostat.sources.store import read_store, write_days
+from velostat.sources.store import PARTITIONS, STORE_SCHEMA, merge_keep_last, store_view, to_store_layout
 from velostat.sources.tables import read_table
 from velostat.streaming.common import latest_versions, run_available_now, stream_table, write_batch_versions
 from velostat.streaming.parts import PartTable, Version
@@ -34,34 +33,57 @@ from velostat.streaming.parts import PartTable, Version
 
 # Snapshots -----------------------------------------------------------------------------------
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """The latest arrival of each poll time and station code, in the store's columns, sorted within each day."""
+    order = ["year", "month", "local_date", "station_code", "snapshot_time"]
+    return merge_keep_last(to_store_layout(rows)).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def append_readings(spark: SparkSession, store_path: str, rows: DataFrame, batch_id: int) -> None:
+    """Add rows with their ``local_date`` to a store of readings, unless its last version has this batch already.
+
+    Only the new rows are written.  Re-sent keys are settled when the store is
+    read, and for good when small parts are merged, so a batch of one minute
+    never rewrites a day.
+    """
+    store = PartTable(spark, store_path)
+    seen = store.latest()
+    if batch_id <= seen.batch and seen.number:
+        return
+    now = Version(parts={"readings": [*seen.of("readings"), store.write(_laid_out(rows), "readings", partition_by=tuple(PARTITIONS))]})
+    store.publish(seen, batch_id, {"readings": store.merged(now, "readings", STORE_SCHEMA, _laid_out, tuple(PARTITIONS))})
+
+
+def read_readings(spark: SparkSession, store_path: str) -> DataFrame:
+    """The latest arrival of every poll time and station code in a store of readings."""
+    store = PartTable(spark, store_path)
+    return merge_keep_last(store.read(store.latest(), "readings", STORE_SCHEMA))
+
+
 def start_snapshot_ingest(status_stream: DataFrame, info_docs: DataFrame, store_path: str, checkpoint: str,
-                          staging_root: str, tz: str = LOCAL_TZ, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of status documents into the snapshot store.
+                          tz: str = LOCAL_TZ, trigger: dict | None = None) -> StreamingQuery:
+    """Add the snapshot rows of each micro-batch of status documents to a store of readings.
 
-    Information documents are a static input.  Each batch is merged with
-    the stored days it touches (latest arrival wins), so replaying a batch
-    after a failure writes the same days again and leaves no duplicates.
+    Information documents are a static input.  A micro-batch that is processed
+    again after a failure adds nothing.
     """
     spark = status_stream.sparkSession
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = build_snapshots(batch, info_docs, tz)
-        upsert_snapshots(spark, rows, store_path, f"{staging_root}/batch_id={batch_id}")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_readings(spark, store_path, build_snapshots(batch, info_docs, tz), batch_id)
 
-    writer = status_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = status_stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start() if trigger else run_available_now(writer)
 
 
 def stream_snapshots(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
-    """Ingest the landed status documents as a stream into a new store built from the stored snapshots."""
+    """Ingest the landed status documents as a stream into a new store that starts from the stored snapshots."""
     root = run_dir(spark, "stream_snapshots")
     store = f"{root}/store"
-    compact_snapshots(read_table(spark, data_dir, "snapshots"), store, tz)
-    start_snapshot_ingest(
-        stream_table(spark, data_dir, "status_docs"), read_table(spark, data_dir, "info_docs"), store,
-        f"{root}/checkpoint", f"{root}/staging", tz,
-    )
-    return stored_snapshots(spark, store)
+    stored = read_table(spark, data_dir, "snapshots").withColumn("local_date", local_date("snapshot_time", tz))
+    append_readings(spark, store, stored, -1)
+    start_snapshot_ingest(stream_table(spark, data_dir, "status_docs"), read_table(spark, data_dir, "info_docs"), store, f"{root}/checkpoint", tz)
+    return store_view(read_readings(spark, store))
 
 
 # Series ---------------------------------------------------------------------------------------
@@ -262,36 +284,28 @@ def stream_current_feed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Outages --------------------------------------------------------------------------------------
 
-def start_reading_store(snapshot_stream: DataFrame, store_path: str, checkpoint: str, staging_root: str,
-                        tz: str = LOCAL_TZ, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert stored snapshot rows, as they arrive, into a day-partitioned store (re-sent keys replace)."""
+def start_reading_store(snapshot_stream: DataFrame, store_path: str, checkpoint: str, tz: str = LOCAL_TZ,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Add stored snapshot rows, as they arrive, to a store of readings (re-sent keys replace)."""
     spark = snapshot_stream.sparkSession
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("local_date", local_date("snapshot_time", tz))
-        if not _store_exists(spark, store_path):
-            write_days(rows.limit(0), store_path)
-        upsert_snapshots(spark, rows, store_path, f"{staging_root}/batch_id={batch_id}")
+        append_readings(spark, store_path, rows, batch_id)
 
-    writer = snapshot_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = snapshot_stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start() if trigger else run_available_now(writer)
 
 
-def _store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_outages(spark: SparkSession, store_path: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Outages over the readings kept so far; an outage still open has ``outage_end`` NULL."""
-    readings = read_store(spark, store_path).select("snapshot_time", "station_code", "is_renting")
+    readings = read_readings(spark, store_path).select("snapshot_time", "station_code", "is_renting")
     return service_outages(readings, tz)
 
 
 def stream_station_outages(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Run the reading store stream over the landed snapshots and return the outages it implies."""
     root = run_dir(spark, "stream_station_outages")
-    start_reading_store(stream_table(spark, data_dir, "snapshots"), f"{root}/store", f"{root}/checkpoint", f"{root}/staging", tz)
+    start_reading_store(stream_table(spark, data_dir, "snapshots"), f"{root}/store", f"{root}/checkpoint", tz)
     return read_outages(spark, f"{root}/store", tz)
 
