@@ -9,9 +9,9 @@ import pytest
 from velostat.llm import repeats
 
 
-@pytest.mark.parametrize("crowd", [20_000, 1])
+@pytest.mark.parametrize("crowd", [300_000, 200, 1])
 def test_removed_bytes_match_plain_search(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeats, "_TASK_STRINGS", crowd)
+    monkeypatch.setattr(repeats, "_TASK_WINDOWS", crowd)
     monkeypatch.setattr(repeats, "_TURN", 300)
     rng, n = random.Random(3), 40
     text = lambda k: "".join(rng.choice("abcdé ") for _ in range(k))

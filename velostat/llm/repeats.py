@@ -23,8 +23,8 @@ from velostat.llm.tables import number_rows, stage
 
 #: Window starts handled at once; longer texts take several turns.
 _TURN = 1 << 19
-#: Different strings on one k-mer that a single task compares; beyond it, their windows are counted by shuffle.
-_TASK_STRINGS = 20_000
+#: Windows that a task compares at once.  K-mers with more different windows are left to a shuffle.
+_TASK_WINDOWS = 300_000
 _PLACE = np.uint64((1 << 20) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,11 +133,16 @@ def _compare(length: int):
     def by_kmer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            whole = (batch["kmer"] != batch["kmer"].iloc[-1]).to_numpy()  # the last k-mer may go on
-            held = batch[~whole]
-            if whole.any():
-                yield compare(batch[whole])
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            kmers = held["kmer"].to_numpy()
+            ends = np.flatnonzero(kmers[1:] != kmers[:-1]) + 1  # the last k-mer may go on
+            done, windows = 0, np.cumsum(held["string"].map(len).to_numpy() - length + 1)
+            while len(ends):
+                fit = np.searchsorted(windows[ends - 1], _TASK_WINDOWS + (windows[done - 1] if done else 0), "right")
+                end = ends[max(fit, 1) - 1]
+                yield compare(held.iloc[done:end])
+                done, ends = end, ends[max(fit, 1) :]
+            held = held.iloc[done:]
         if held is not None and len(held):
             yield compare(held)
 
@@ -204,13 +209,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     one = F.struct("row", "first", "last", "at")
     named = stage(found.groupBy("kmer", "name").agg(F.count(F.lit(1)).alias("copies"), F.min(one).alias("one")), "repeats-names")
-    mixed = named.groupBy("kmer").agg(F.count(F.lit(1)).alias("strings")).filter("strings > 1")
+    windows = F.sum(F.col("one.last") - F.col("one.first") + 1).alias("windows")
+    mixed = named.groupBy("kmer").agg(F.count(F.lit(1)).alias("strings"), windows).filter("strings > 1")
     spans = named.join(mixed, "kmer").groupBy("one.row").agg(
         F.collect_list(F.struct("kmer", "name", "copies", "one.first", "one.last", "one.at")).alias("spans")
     )
     strings = rows.select("row", "text").join(spans, "row").select("text", "spans")
     strings = stage(strings.mapInPandas(_cut(length), "kmer long, name long, copies long, anchor int, string binary"), "repeats-strings")
-    crowded = F.broadcast(mixed.filter(F.col("strings") > _TASK_STRINGS).select("kmer"))  # each stands for so many rows
+    crowded = F.broadcast(mixed.filter(F.col("windows") > _TASK_WINDOWS).select("kmer"))  # each stands for so many windows
     shared = strings.join(crowded, "kmer", "left_anti").repartition("kmer").sortWithinPartitions("kmer")
     flags = shared.mapInPandas(_compare(length), "kmer long, name long, flags binary")
     if crowded.first():
