@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostat.llm import mph
+from velostat.llm.word_tokens import plain_words
 
 _CHUNK_TOKENS = 1_000_000
 _BUCKET_KEYS = 1024
@@ -51,10 +52,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = plain_words(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        """Encode the words as one text and tell them apart by the tokens' offsets."""
+        """Encode new words: plain ones in bulk, the others as one text whose tokens' offsets tell them apart."""
+        if self.plain and (plain := [w for w in words if self.plain.takes(w)]):
+            self.known.update(zip(plain, self.plain.encode(plain)))
+            words = [w for w in words if w not in self.known]
+        if not words:
+            return
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ends = np.cumsum([len(w) + 1 for w in words])
         begins = np.array([begin for begin, _ in encoded.offsets], np.int64)
