@@ -103,11 +103,10 @@ def latest_at_or_before(
     )
     copies = F.explode(F.sequence(F.lit(0), F.lit(HOUR_COPIES - 1))).alias("_copy")
     lists = own.unionByName(silent).select("*", copies)
-    final = hours.agg(F.max(last).alias("_final"))  # one row; it holds from the last hour on
+    last_hour = hours.agg(F.max("_hour")).first()[0]  # its list holds for all times after it
 
     t = F.unix_micros(F.col(left_time))
-    rows = left.select("*", t.alias("_t"), F.floor(t / MICROS_PER_HOUR).alias("_hour"), F.pmod(F.xxhash64(t), F.lit(HOUR_COPIES)).cast("int").alias("_copy"))
+    within = F.least(F.floor(t / MICROS_PER_HOUR), F.lit(last_hour).cast("long"))
+    rows = left.select("*", t.alias("_t"), within.alias("_hour"), F.pmod(F.xxhash64(t), F.lit(HOUR_COPIES)).cast("int").alias("_copy"))
     found = F.try_element_at(F.filter("_versions", lambda x: x["t"] <= F.col("_t")), F.lit(-1))
-    later = F.when(F.col("_final.t") <= F.col("_t"), F.col("_final.v"))
-    joined = rows.join(lists, ["_hour", "_copy"], "left").crossJoin(F.broadcast(final))
-    return joined.select(*left.columns, F.when(F.col("_versions").isNull(), later).otherwise(found["v"]).alias(out))
+    return rows.join(lists, ["_hour", "_copy"], "left").select(*left.columns, found["v"].alias(out))

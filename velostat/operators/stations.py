@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velostat.functions import json as J
 from velostat.functions.localtime import instant
 from velostat.sources.feeds import STATUS_VALUE_COLUMNS, information_fields, status_fields, with_entries
 
@@ -22,11 +23,10 @@ def current_document(docs: DataFrame, as_of) -> DataFrame:
 
     At most one row: ``doc_id``, ``fetched_at``, ``_entries``, ``_n_stations``.
     """
-    usable = with_entries(docs.where(F.col("fetched_at") <= instant(as_of)))
-    best = usable.agg(
-        F.max_by(F.struct("doc_id", "fetched_at", "_entries", "_n_stations"), F.struct("fetched_at", "doc_id")).alias("d")
-    )
-    return best.where(F.col("d").isNotNull()).select("d.*")
+    usable = docs.where((F.col("fetched_at") <= instant(as_of)) & J.stations_list(J.parse("body")).isNotNull())
+    best = usable.agg(F.max_by(F.struct("doc_id", "fetched_at", "body"), F.struct("fetched_at", "doc_id")).alias("d"))
+    # Only the document that won is taken apart into its stations.
+    return with_entries(best.where(F.col("d").isNotNull()).select("d.*")).select("doc_id", "fetched_at", "_entries", "_n_stations")
 
 
 def information_of(doc: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from velostat.operators.snapshots import reduce_snapshots
 from velostat.operators.stations import active_stations, code_index, current_information, resolve_codes
 from velostat.plans.history import history_average, history_yesterday
 from velostat.schemas import FEEDBACK_LOG, REQUEST_LOG, STATION_ACTIVITY
-from velostat.session import run_dir
+from velostat.session import run_dir, staged
 from velostat.sources.store import append_partitioned, read_store, store_view, write_days
 from velostat.sources.tables import read_table, table_path
 
@@ -194,6 +194,7 @@ def materialize(spark: SparkSession, data_dir: str, out_path: str, as_of=DEFAULT
     for result, (rows, day_col) in outputs.items():
         path = f"{out_path}/{result}"
         try:
+            rows = staged(rows, f"history-{result}")  # computed once, for the table and for the counts
             (
                 rows.repartition(day_col, "station_code").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
@@ -203,12 +204,7 @@ def materialize(spark: SparkSession, data_dir: str, out_path: str, as_of=DEFAULT
             logging.getLogger(__name__).exception("could not write %s", path)
             failed.append(result)
             continue
-        stored = spark.read.parquet(path)
-        written = rows.select(day_col, "station_code").distinct()
-        counts.append(
-            stored.join(written, [day_col, "station_code"], "left_semi")
-            .groupBy("station_code").agg(F.count("*").alias("rows_written")).withColumn("result", F.lit(result))
-        )
+        counts.append(rows.groupBy("station_code").agg(F.count("*").alias("rows_written")).withColumn("result", F.lit(result)))
     results = spark.createDataFrame([(r,) for r in outputs], "result string")
     nothing = spark.createDataFrame([], "station_code string, rows_written long, result string")
     per_station = active.withColumnRenamed("active_code", "station_code").crossJoin(F.broadcast(results))
