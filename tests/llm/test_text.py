@@ -104,6 +104,43 @@ def test_groups_of_many_trees_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in similar_documents(spark.createDataFrame(rows, DOCS)).collect()} == {0}
 
 
+def template_texts(n, own_words):
+    rng = random.Random(12)
+    template = words(rng, 100)
+    return [(i, " ".join(template + [f"own{i}x{j}" for j in range(own_words(rng))]), None, None) for i in range(n)]
+
+
+def test_documents_of_one_template_match_brute_force(spark, monkeypatch):
+    import velostat.llm.jaccard_join as join
+
+    monkeypatch.setattr(join, "_TREE", 8)
+    rows = template_texts(150, lambda rng: rng.choice([5, 11, 12, 13, 14, 17, 20, 24, 30, 60]))
+    rows += [(1000 + i, text.replace("own", "new", 3), None, None) for i, text, *_ in rows[:40]]
+    sets = [python_shingles(r[1]) for r in rows]
+    label = [r[0] for r in rows]
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and similar(a, sets[j]):
+                least, most = sorted((label[i], label[j]))
+                label = [least if x == most else x for x in label]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {r[0]: x for r, x in zip(rows, label)}
+    assert len(set(label)) > 10
+
+
+def test_comparisons_grow_with_the_documents_of_a_template(spark, monkeypatch):
+    import velostat.llm.jaccard_join as join
+
+    monkeypatch.setattr(join, "_TREE", 32)
+    sent = []
+    walk = join._walk
+    monkeypatch.setattr(join, "_walk", lambda members, texts, by: sent.append(members.count()) or walk(members, texts, by))
+    for n in (400, 800):
+        rows = similar_documents(spark.createDataFrame(template_texts(n, lambda rng: 40), DOCS))
+        assert rows.filter("doc_id = component_id").count() == n
+    assert sum(sent[len(sent) // 2 :]) < 2.5 * sum(sent[: len(sent) // 2])
+
+
 def test_tree_walk_links_exactly_the_similar_sets():
     rng = random.Random(9)
     base = words(rng, 200)

@@ -7,6 +7,10 @@ together from the roots; a pair of nodes is left as soon as even the largest
 overlap that bitmaps and sizes allow is too small, or when all their documents
 are already linked.  What remains at the leaves is compared exactly.
 
+Documents made from one template agree on bands by the thousand without being
+similar.  Where a band leaves such a group unlinked, its documents are routed
+once more, by the rarest shingles of each: similar sets must share one of those.
+
 32 bands of 4 min-hashes miss a pair at exactly 0.8 once in 20 million times,
 and more similar ones less often.
 """
@@ -29,6 +33,8 @@ BANDS, ROWS = 32, 4
 _TREE = 512
 _FAN = 8
 _BITS = 4096
+#: Counters that tell frequent shingles from rare ones; shingles share them by hash.
+_COUNTERS = 1 << 18
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -124,6 +130,55 @@ def _link_group(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"])
 
 
+def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(_COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(counts, (shingle_set(text) % np.uint64(_COUNTERS)).astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"counter": used, "n": counts[used]})
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest fifth of a set, at least one, and which of these belong to its rarest ninth.
+
+    Put two similar sets in the same order and take the first shingle they share.
+    At most a fifth of the larger set and a ninth of the smaller one come before
+    it, or too few are left for a similarity of 0.8.
+    """
+    order = np.lexsort((shingles, counts[(shingles % np.uint64(_COUNTERS)).astype(np.int64)]))
+    first = shingles[order[: len(shingles) // 5 + 1]]
+    return first, 9 * np.arange(len(first)) <= len(shingles)
+
+
+def _by_rare_shingles(apart: DataFrame) -> DataFrame:
+    """Route ``apart`` (``node``, ``n_shingles``, ``root``, ``text``) to trees by rare shingles, without losing a link.
+
+    Returns ``key``, ``pair``, ``node``, ``n_shingles`` and ``root``.  Shingles
+    that cannot be the first that two similar, still unlinked sets share get no tree.
+    """
+    counted = apart.select("text").mapInPandas(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                keys, early = rarest_shingles(shingle_set(row.text), counts)
+                yield pd.DataFrame({"key": keys.view(np.int64), "early": early, "node": row.node, "n_shingles": row.n_shingles, "root": row.root})
+
+    routed = stage(apart.mapInPandas(route, "key long, early boolean, node long, n_shingles long, root long"), "similar-rare")
+    groups = routed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.min("node").alias("first"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.max("early").alias("early"), F.min("root").alias("a"), F.max("root").alias("b"),
+    )
+    groups = groups.filter("early and a <> b").groupBy("size", "first", "last", "members").agg(F.min("key").alias("key"))
+    trees = F.ceil(F.col("size") / _TREE)
+    part = F.pmod(F.xxhash64("node"), trees)
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), trees - 1), lambda other: F.struct(F.least(part, other).alias("x"), F.greatest(part, other).alias("y")))
+    return routed.join(groups.select("key", "size"), "key").select("key", "node", "n_shingles", "root", F.explode(pairs).alias("pair"))
+
+
 def _walk(members: DataFrame, texts: DataFrame, by: list[str]) -> DataFrame:
     """Links found by one tree for each value of ``by``; ``members`` has ``node``, ``n_shingles`` and ``root`` besides."""
     return members.join(texts, "node").groupBy(*by).applyInPandas(_link_group, "a long, b long")
@@ -164,13 +219,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dealt = members.withColumn("root", F.col("node")).withColumn("tree", F.pmod(F.xxhash64("node", "key"), trees))
     links = stage(_walk(dealt, found, ["key", "tree"]), "similar-links")
     roots = connected_components(links)
-    # Where such a group still has unlinked parts, every pair of its trees is walked.
+    # Where such a group still has unlinked parts, its documents meet again by their rare shingles.
     rooted = members.filter(F.col("size") > _TREE).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b").select("key")
-    part = F.pmod(F.xxhash64("node"), trees)
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), trees - 1), lambda other: F.struct(F.least(part, other).alias("x"), F.greatest(part, other).alias("y")))
-    rest = stage(rooted.join(apart, "key", "left_semi").select("key", "node", "n_shingles", "root", F.explode(pairs).alias("pair")), "similar-rest")
-    if rest.first():
+    split = rooted.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b").select("key")
+    apart = rooted.join(split, "key", "left_semi").select("node", "n_shingles", "root").distinct()
+    apart = stage(apart.join(found, "node"), "similar-apart")
+    if apart.first():
+        rest = stage(_by_rare_shingles(apart), "similar-rest")
         roots = connected_components(links.unionByName(_walk(rest, found, ["key", "pair"])))
 
     labelled = stage(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "similar-labelled")

@@ -25,14 +25,23 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _is_parquet_scan(docs: DataFrame) -> bool:
+    """Whether every row of ``docs`` is one row of a Parquet file, at most filtered and with chosen columns."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def number_rows(docs: DataFrame, name: str) -> DataFrame:
     """Add a unique long ``name`` that stays the same however often the rows are read.
 
     It is made of the row's file and its place in the file, so decisions on
     single rows can be joined back even if ids repeat or are null.  Rows that
-    don't come straight from Parquet files are staged first.
+    don't come straight from Parquet files (unions, joins and exploded rows, say)
+    are staged first.
     """
-    if not docs.inputFiles():
+    if not _is_parquet_scan(docs):
         docs = stage(docs, "rows")
     placed = docs.select("*", F.col("_metadata.file_path").alias(f"{name}_file"), F.col("_metadata.row_index").alias(f"{name}_index"))
     files = placed.select(f"{name}_file").distinct()
